@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -41,6 +42,8 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(value):
+    if isinstance(value, datetime.datetime):
+        return round(value.timestamp(), 6)
     if isinstance(value, float):
         if math.isnan(value):
             return None

@@ -147,8 +147,9 @@ def one_hot_columns(df: DataFrame) -> list:
             for name, values in DUMMIES.items() for v in values]
 
 
-def engineered_of(pooled: DataFrame) -> DataFrame:
-    """The thirteen engineered features for every pooled passenger."""
+def engineered_of(pooled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The thirteen engineered features for every pooled passenger; ``keep`` columns
+    (such as the label) pass through unchanged."""
     ported = fill_port_mode(pooled)
     aged = impute_age_by_title(with_titles(ported))
     fared = standardize_column(fill_fare_class3(aged), "Fare")
@@ -160,6 +161,7 @@ def engineered_of(pooled: DataFrame) -> DataFrame:
         F.col("Cabin").isNull().cast("int").alias("Cabin_null"),
         F.col("Cabin").isNotNull().cast("int").alias("Cabin_nnull"),
         *one_hot_columns(fared),
+        *keep,
     )
 
 

@@ -25,7 +25,7 @@ from tabulon.operators import aggregates as agg
 from tabulon.operators.folds import holdout_split as _holdout
 from tabulon.operators.folds import kfold as _kfold
 from tabulon.operators.folds import stratified_kfold
-from tabulon.operators.relational import join_dimension
+from tabulon.operators.features import impute_group_mean, impute_mode, impute_subset_mean, standardize
 from tabulon.sources.tables import PASSENGER_COLUMNS, read_table
 
 # Right-closed band edges for age and fare.
@@ -106,37 +106,22 @@ def with_titles(pooled: DataFrame) -> DataFrame:
 
 def impute_age_by_title(titled: DataFrame) -> DataFrame:
     """Fill a missing Age with the mean known Age of its title; known ages stay."""
-    means = titled.groupBy("Title").agg(F.avg("Age").alias("_title_age"))
-    joined = join_dimension(titled, means, "Title", how="left")
-    return joined.withColumn("Age", F.coalesce("Age", "_title_age")).drop("_title_age")
-
-
-def class3_mean_fare(pooled: DataFrame) -> float | None:
-    return pooled.agg(agg.column_mean(pooled, "Fare", F.col("Pclass") == 3)).first()[0]
+    return impute_group_mean(titled, "Age", "Title")
 
 
 def fill_fare_class3(pooled: DataFrame) -> DataFrame:
     """Every missing Fare becomes the mean known Fare of class 3, whatever the row's class."""
-    m = class3_mean_fare(pooled)
-    return pooled.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(m).cast("double")))
+    return impute_subset_mean(pooled, "Fare", F.col("Pclass") == 3)
 
 
 def fill_port_mode(pooled: DataFrame) -> DataFrame:
     """Normalise the port (trim, upper-case) and fill NULL with the most frequent one."""
-    normal = pooled.withColumn("Embarked", normalized_upper("Embarked"))
-    mode = normal.agg(agg.column_mode("Embarked")).first()[0]
-    return normal.withColumn("Embarked", F.coalesce(F.col("Embarked"), F.lit(mode)))
+    return impute_mode(pooled.withColumn("Embarked", normalized_upper("Embarked")), ["Embarked"])
 
 
 def standardize_column(df: DataFrame, column: str) -> DataFrame:
     """Z-score with the mean and population deviation of the table; a constant column gives 0."""
-    stats = df.agg(F.avg(column).alias("m"), F.stddev_pop(column).alias("s")).first()
-    mean, sd = stats["m"], stats["s"]
-    if mean is None:
-        return df
-    if not sd:
-        return df.withColumn(column, F.when(F.col(column).isNotNull(), F.lit(0.0)))
-    return df.withColumn(column, (F.col(column) - F.lit(mean)) / F.lit(sd))
+    return standardize(df, [column])
 
 
 def one_hot_columns(df: DataFrame) -> list:

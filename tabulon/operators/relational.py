@@ -143,3 +143,21 @@ def last_k(df: DataFrame, by: str, tie_break: str | Sequence[str], k: int = 10)
     keys = [by, *_cols(tie_break)]
     tail = df.orderBy(*[F.col(c).desc() for c in keys]).limit(k)
     return tail.orderBy(*keys)
+
+
+def size_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Give a table about ``rows_per_partition`` rows per partition.
+
+    Iterative jobs (model fits) run one task per partition per pass, so a small table
+    spread over many partitions pays task overhead on every iteration, and a large table
+    in few partitions overloads its tasks. Shrinking uses ``coalesce`` (no shuffle);
+    growing uses a round-robin ``repartition``.
+    """
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df

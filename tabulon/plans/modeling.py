@@ -24,6 +24,7 @@ from tabulon.plans.passengers import (
     distinct_train,
     engineered_of,
 )
+from tabulon.operators.relational import size_partitions
 from tabulon.session import ensure_checkpoint_dir, work_dir
 from tabulon.sources.files import write_predictions
 from tabulon.sources.tables import PASSENGER_COLUMNS, read_table
@@ -34,22 +35,27 @@ SVM_GRID = {"gamma": [0.001, 0.01, 0.1, 1.0], "C": [1.0, 10.0, 50.0, 100.0, 200.
 BOOSTING_GRID = {"n_rounds": [100, 300, 500], "learning_rate": [0.1, 0.05, 0.01], "max_depth": [4, 8],
                  "min_leaf": [100, 150], "max_features": [0.3, 0.1]}
 MLP_GRID = {"hidden": [100, 200, 300, 400, 500], "learning_rate": [0.01, 0.001]}
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 # ---------------------------------------------------------------------- features
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a feature table with partitions sized to its row count."""
+    return size_partitions(df.checkpoint()).checkpoint()
+
+
 def basic_train_set(spark: SparkSession, root: str) -> DataFrame:
     """(PassengerId, features, label) of distinct training passengers, basic recipe."""
     ensure_checkpoint_dir(spark)
-    return clf.assemble(basic_features_of(distinct_train(spark, root)), BASIC_FEATURES).checkpoint()
+    return materialize(clf.assemble(basic_features_of(distinct_train(spark, root)), BASIC_FEATURES))
 
 
 def basic_test_set(spark: SparkSession, root: str) -> DataFrame:
     """Test passengers with the basic recipe and their own statistics."""
     ensure_checkpoint_dir(spark)
     test = basic_features_of(read_table(spark, root, "passenger_test"))
-    return clf.assemble(test, BASIC_FEATURES, label=None).checkpoint()
+    return materialize(clf.assemble(test, BASIC_FEATURES, label=None))
 
 
 def engineered_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -63,11 +69,11 @@ def engineered_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     features = engineered_of(pooled, keep=("Survived",)).checkpoint()
     train_set = clf.assemble(features.where("is_train"), ENGINEERED_FEATURES)
     test_set = clf.assemble(features.where(~F.col("is_train")), ENGINEERED_FEATURES, label=None)
-    return train_set.checkpoint(), test_set.checkpoint()
+    return materialize(train_set), materialize(test_set)
 
 
 def with_stratified_folds(data: DataFrame, k: int) -> DataFrame:
-    return stratified_kfold(data, "label", "PassengerId", k).checkpoint()
+    return materialize(stratified_kfold(data, "label", "PassengerId", k))
 
 
 def _predictions(model, test: DataFrame, with_prob: bool = True) -> DataFrame:
@@ -121,7 +127,7 @@ def cross_val_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, root: str, k: int = 5, seed: int = 17) -> DataFrame:
     """Every training passenger predicted by a tree fitted on the other shuffled folds."""
-    data = kfold(basic_train_set(spark, root), "PassengerId", k, seed).checkpoint()
+    data = materialize(kfold(basic_train_set(spark, root), "PassengerId", k, seed))
     oof = val.out_of_fold_predict(clf.decision_tree(), data, parallelism=PARALLELISM)
     return oof.select("PassengerId", F.col("fold").cast("int").alias("fold"),
                       F.col("label").cast("bigint").alias("Survived"),
@@ -141,12 +147,12 @@ def tree_validation_report(spark: SparkSession, root: str) -> DataFrame:
     train = basic_train_set(spark, root)
     tree = clf.decision_tree()
     n_all, train_acc = val.accuracy_of(tree.fit(train).transform(train))
-    split = holdout_split(train, "PassengerId").checkpoint()
+    split = materialize(holdout_split(train, "PassengerId"))
     held = tree.fit(split.where("is_fit")).transform(split.where(~F.col("is_fit")))
     n_held, held_acc = val.accuracy_of(held)
     folds = val.cross_val_scores(tree, with_stratified_folds(train, 5), parallelism=PARALLELISM)
     mean_row = folds.where(F.col("fold") == -1).first()
-    oof = val.out_of_fold_predict(tree, kfold(train, "PassengerId", 5, 17).checkpoint(),
+    oof = val.out_of_fold_predict(tree, materialize(kfold(train, "PassengerId", 5, 17)),
                                   parallelism=PARALLELISM)
     n_oof, oof_acc = val.accuracy_of(oof)
     rows = [("train", n_all, train_acc), ("holdout", n_held, held_acc),

@@ -45,8 +45,10 @@ def test_read_csv_doubled_quotes_and_missing(spark):
 def test_write_predictions_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="pred-"), "sub")
     df = spark.createDataFrame([(3, 1.0), (1, 0.0), (2, 1.0)], "PassengerId BIGINT, Survived DOUBLE")
-    back = write_predictions(df, out)
+    back = write_predictions(df, out, single_file=True)
     assert [tuple(r) for r in back.collect()] == [(1, 0), (2, 1), (3, 1)]
+    spread = write_predictions(df, out + "-parts")
+    assert sorted(tuple(r) for r in spread.collect()) == [(1, 0), (2, 1), (3, 1)]
     with open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "PassengerId,Survived"
 

@@ -10,12 +10,14 @@ so a dominant group is aggregated map-side rather than sorted into one task.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import (
     cut,
-    encode_values,
     extract_honorific,
     log_or_zero,
     normalized_lower,
@@ -26,6 +28,7 @@ from tabulon.operators.folds import holdout_split as _holdout
 from tabulon.operators.folds import kfold as _kfold
 from tabulon.operators.folds import stratified_kfold
 from tabulon.operators.features import impute_group_mean, impute_mode, impute_subset_mean, standardize
+from tabulon.operators.stages import FillMissing, ValueEncoder
 from tabulon.sources.tables import PASSENGER_COLUMNS, read_table
 
 # Right-closed band edges for age and fare.
@@ -65,27 +68,29 @@ def pooled_passengers(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- basic recipe
 
-def basic_features_of(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Encode sex and port as codes, then fill port with the table's modal code and age and
-    fare with the table's means. Statistics come from ``df`` itself."""
-    coded = df.select(
-        "PassengerId",
-        (F.col("Survived") if "Survived" in df.columns else F.lit(None).cast("bigint")).alias("Survived"),
-        "Pclass",
-        encode_values(normalized_lower("Sex"), SEX_CODES).cast("int").alias("Sex"),
-        "Age", "Fare",
-        encode_values(normalized_upper("Embarked"), PORT_CODES).cast("int").alias("Embarked"),
-        *keep,
-    )
-    stats = coded.agg(F.avg("Age").alias("age"), F.avg("Fare").alias("fare"),
-                      agg.column_mode("Embarked").alias("port")).first()
-    return coded.select(
-        "PassengerId", "Survived", "Pclass", "Sex",
-        F.coalesce(F.col("Age"), F.lit(stats["age"]).cast("double")).alias("Age"),
-        F.coalesce(F.col("Fare"), F.lit(stats["fare"]).cast("double")).alias("Fare"),
-        F.coalesce(F.col("Embarked"), F.lit(stats["port"]).cast("int")).alias("Embarked"),
-        *keep,
-    )
+def basic_recipe() -> Pipeline:
+    """Codes for sex and port, the port filled with its modal code, age and fare with their
+    means; fit it on the rows whose statistics should be used."""
+    return Pipeline(stages=[
+        ValueEncoder(inputCol="Sex", mapping=json.dumps(SEX_CODES), normalize="lower"),
+        ValueEncoder(inputCol="Embarked", mapping=json.dumps(PORT_CODES), normalize="upper"),
+        FillMissing(inputCols=["Embarked"], strategy="mode"),
+        FillMissing(inputCols=["Age", "Fare"], strategy="mean"),
+    ])
+
+
+def basic_features_of(df: DataFrame, keep: tuple[str, ...] = (), fit: DataFrame | None = None) -> DataFrame:
+    """Encode sex and port as codes, then fill port with the modal code and age and fare
+    with the means, all learnt from ``fit`` (by default ``df`` itself)."""
+    def columns(t: DataFrame) -> DataFrame:
+        label = F.col("Survived") if "Survived" in t.columns else F.lit(None).cast("bigint")
+        return t.select("PassengerId", label.alias("Survived"), "Pclass", "Sex", "Age", "Fare",
+                        "Embarked", *keep)
+
+    data = columns(df)
+    model = basic_recipe().fit(columns(fit) if fit is not None else data)
+    return model.transform(data).select("PassengerId", "Survived", "Pclass", "Sex", "Age", "Fare",
+                                        "Embarked", *keep)
 
 
 def basic_passenger_features(spark: SparkSession, root: str) -> DataFrame:

@@ -171,3 +171,37 @@ def test_unions_and_joins(spark):
     with pytest.raises(ValueError):
         rel.natural_join(left, spark.createDataFrame([(1,)], "zz INT"))
     assert math.isclose(rel.join_dimension(left, right, "uid").first().v, 10)
+
+
+def test_recipe_stages_save_and_load(spark):
+    import json
+
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from tabulon.operators.stages import (FillMissing, GroupMeanFill, PopulationScaler,
+                                          RightClosedBinner, ValueEncoder)
+
+    df = spark.createDataFrame(
+        [(1, " male", "Mr", None, 10.0, "s"), (2, "Female", "Mrs", 30.0, None, None),
+         (3, "male", "Mr", 40.0, 30.0, "C"), (4, "x", "", None, 20.0, "S")],
+        "id INT, sex STRING, title STRING, age DOUBLE, fare DOUBLE, port STRING")
+    pipe = Pipeline(stages=[
+        ValueEncoder(inputCol="sex", mapping=json.dumps({"female": 0, "male": 1}), normalize="lower"),
+        ValueEncoder(inputCol="port", mapping=json.dumps({"S": 0, "C": 1}), normalize="upper"),
+        FillMissing(inputCols=["port"], strategy="mode"),
+        GroupMeanFill(column="age", groupCol="title"),
+        FillMissing(inputCols=["fare"], strategy="mean"),
+        PopulationScaler(inputCols=["fare"]),
+        RightClosedBinner(inputCol="age", edges=[0, 14, 30, 45, 60, 80]),
+    ])
+    model = pipe.fit(df)
+    path = os.path.join(tempfile.mkdtemp(prefix="stages-"), "recipe")
+    model.write().overwrite().save(path)
+    again = PipelineModel.load(path)
+    rows = [tuple(r) for r in again.transform(df).orderBy("id").collect()]
+    assert rows == [tuple(r) for r in model.transform(df).orderBy("id").collect()]
+    by_id = {r[0]: r for r in rows}
+    assert by_id[1][1] == 1 and by_id[2][1] == 0 and by_id[4][1] is None
+    assert by_id[2][5] == 0 and by_id[1][5] == 0
+    assert by_id[1][3] == 2 and by_id[4][3] == -1
+    assert round(by_id[2][4], 6) == 0.0

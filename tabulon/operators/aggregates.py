@@ -146,24 +146,27 @@ def normalize_rows(df: DataFrame, cols: Sequence[str], suffix: str = "") -> Data
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (col_a, col_b), over rows where both are known.
 
-    One aggregate computes the co-moments of every pair; r is NULL when a column is
-    constant or fewer than two complete rows remain.
+    One aggregate computes the co-moments of each unordered pair once; the matrix is
+    mirrored from them. r is NULL when a column is constant or fewer than two complete
+    rows remain, and 1 on the diagonal otherwise.
     """
-    pairs = [(a, b) for a, b in product(cols, cols)]
+    cols = list(cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
     for i, (a, b) in enumerate(pairs):
         x, y = _q(a).cast("double"), _q(b).cast("double")
         aggs += [F.regr_sxy(y, x).alias(f"sxy{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
                  F.regr_syy(y, x).alias(f"syy{i}")]
     moments = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    out = moments.select(F.explode(entries).alias("e")).select("e.*")
-    return out.withColumn("r", F.when(F.col("col_a") == F.col("col_b"),
-                                      F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")))
+    entries = []
+    for i, (a, b) in enumerate(pairs):
+        r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
+        if a == b:
+            r = F.when(r.isNotNull(), F.lit(1.0))
+        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
+        if a != b:
+            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
+    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def target_correlation(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:

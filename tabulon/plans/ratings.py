@@ -93,6 +93,22 @@ def title_statistics(events: DataFrame, raters: DataFrame, films: DataFrame) ->
         .groupBy("title")
         .agg(*[F.sum(c).alias(c) for c in ["n", "s", "ss", "nf", "sf", "nm", "sm"]])
     )
+    return _finish_title_stats(per_title)
+
+
+def title_statistics_of_facts(facts: DataFrame) -> DataFrame:
+    """The per-title statistics of ``title_statistics`` from an already joined fact table
+    (one scan, one partial aggregate by title)."""
+    seg = normalized_upper("sex")
+    r = F.col("rating")
+    per_title = facts.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"),
+        F.count(F.when(seg == "F", r)).alias("nf"), F.sum(F.when(seg == "F", r)).alias("sf"),
+        F.count(F.when(seg == "M", r)).alias("nm"), F.sum(F.when(seg == "M", r)).alias("sm"))
+    return _finish_title_stats(per_title)
+
+
+def _finish_title_stats(per_title: DataFrame) -> DataFrame:
     dec = "decimal(38,0)"
     numerator = (F.col("n").cast(dec) * F.col("ss").cast(dec)
                  - F.col("s").cast(dec) * F.col("s").cast(dec)).cast("double")
@@ -186,9 +202,10 @@ def title_rating_summary(spark: SparkSession, root: str, out_dir: str | None = N
     """
     out = out_dir or work_dir(spark, "title-report")
     raters, films, ratings = (read_table(spark, root, t) for t in ("raters", "films", "film_ratings"))
-    events = rating_events(ratings)
-    rating_facts_of(events, raters, films).write.mode("overwrite").parquet(f"{out}/rating_facts")
-    title_statistics(events, raters, films).write.mode("overwrite").parquet(f"{out}/title_summary")
+    rating_facts_of(rating_events(ratings), raters, films).write.mode("overwrite").parquet(
+        f"{out}/rating_facts")
+    facts = spark.read.parquet(f"{out}/rating_facts")
+    title_statistics_of_facts(facts).write.mode("overwrite").parquet(f"{out}/title_summary")
     summary = spark.read.parquet(f"{out}/title_summary")
     boards = {
         "most_rated": most_rated_of(summary),

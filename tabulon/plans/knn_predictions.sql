@@ -1,5 +1,6 @@
 -- Majority label of the three nearest training passengers (Euclidean, unscaled basic
--- features; ties in distance go to the smaller training id), by brute force.
+-- features; squared distances rounded to 9 decimals, ties going to the smaller training
+-- id), by brute force.
 WITH t AS (SELECT DISTINCT * FROM passenger_train),
 c AS (
   SELECT PassengerId, Survived, Pclass,
@@ -32,9 +33,9 @@ bt AS (
 ),
 d AS (
   SELECT q.PassengerId AS q, t.PassengerId AS tid, t.Survived AS y,
-         sqrt((q.Pclass - t.Pclass) * (q.Pclass - t.Pclass) + (q.Sex - t.Sex) * (q.Sex - t.Sex)
-              + (q.Age - t.Age) * (q.Age - t.Age) + (q.Fare - t.Fare) * (q.Fare - t.Fare)
-              + (q.Embarked - t.Embarked) * (q.Embarked - t.Embarked)) AS dist
+         round((q.Pclass - t.Pclass) * (q.Pclass - t.Pclass) + (q.Sex - t.Sex) * (q.Sex - t.Sex)
+               + (q.Age - t.Age) * (q.Age - t.Age) + (q.Fare - t.Fare) * (q.Fare - t.Fare)
+               + (q.Embarked - t.Embarked) * (q.Embarked - t.Embarked), 9) AS dist
   FROM bt q CROSS JOIN b t
 ),
 r AS (SELECT q, y, row_number() OVER (PARTITION BY q ORDER BY dist, tid) AS rk FROM d)

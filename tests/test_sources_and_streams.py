@@ -63,7 +63,7 @@ def test_every_delivered_line_lands_once(spark):
 
 def test_passenger_csv_fields(spark):
     # Lines made up for the test: quoting, doubled quotes, BOM, CR, missing and extra fields.
-    header = "﻿PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    header = "\ufeffPassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
     lines = [
         ("d/train.csv", 1, header),
         ("d/train.csv", 2, '1,0,3,"Doe, Mr. A",male,22,1,0,A/5 1,7.25,,S'),

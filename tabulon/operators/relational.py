@@ -13,9 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its counted rows stay under this bound; beyond it the
-# join is a shuffle join whose hot keys AQE splits.
+# A side is broadcast only when its counted rows, and their estimated size, stay under
+# these bounds; beyond them the join is a shuffle join whose hot keys AQE splits.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Estimated bytes per value by type name, used to size a side before broadcasting it;
+# text and nested values are costed generously.
+_VALUE_BYTES = {"bigint": 8, "double": 8, "int": 4, "float": 4, "smallint": 2, "tinyint": 1,
+                "boolean": 1, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 64}
 
 
 def _cols(names: str | Sequence[str]) -> list[str]:
@@ -81,15 +86,23 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a large table to a dimension table.
 
-    The dimension side is broadcast only after counting it: its size is checked, not
-    assumed. A larger dimension falls back to a shuffle join, where adaptive execution
-    splits skewed key partitions.
+    The dimension side is broadcast only after counting it: its row count and estimated
+    size are checked, not assumed. A larger dimension falls back to a shuffle join, where
+    adaptive execution splits skewed key partitions.
     """
-    if dim.count() <= max_rows:
+    if fits_in_broadcast(dim, max_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on=_cols(on), how=how)
 
 
+def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether a table is small enough to send to every executor (counts it once)."""
+    width = sum(_VALUE_BYTES.get(t, 256) for _, t in df.dtypes) + 16
+    n = df.count()
+    return n <= max_rows and n * width <= max_bytes
+
+
 def natural_join(*dfs: DataFrame, how: str = "inner") -> DataFrame:
     """Join tables on all the column names they share, left to right."""
     def step(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -236,12 +236,16 @@ def passenger_key_check(spark: SparkSession, root: str) -> DataFrame:
     test = read_table(spark, root, "passenger_test")
     rows = (train.select(*PASSENGER_COLUMNS).withColumn("_t", F.lit("passenger_train"))
             .unionByName(test.select(*PASSENGER_COLUMNS).withColumn("_t", F.lit("passenger_test"))))
-    row = F.struct(*[F.col(c) for c in PASSENGER_COLUMNS if c != "PassengerId"])
+    shared = [c for c in PASSENGER_COLUMNS if c != "PassengerId"]
+    # Two independent 64-bit hashes of the row, with an explicit NULL flag per column so
+    # that NULLs in different places hash differently; copies agree when both hashes do.
+    parts = [x for c in shared for x in (F.col(c), F.col(c).isNull())]
+    h1, h2 = F.xxhash64(*parts), F.hash(*parts)
 
     def summary(grouped):
         return grouped.agg(F.count(F.lit(1)).alias("copies"),
-                           F.min(row).eqNullSafe(F.max(row)).alias("identical"),
-                           F.countDistinct("_t").alias("_tables"))
+                           ((F.min(h1) == F.max(h1)) & (F.min(h2) == F.max(h2))).alias("identical"),
+                           F.when(F.min("_t") != F.max("_t"), 2).otherwise(1).alias("_tables"))
 
     per_table = summary(rows.groupBy("_t", "PassengerId")).where(F.col("copies") > 1).select(
         F.col("_t").alias("table"), "PassengerId", "copies", "identical")

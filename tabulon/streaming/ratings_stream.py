@@ -1,25 +1,28 @@
 """Structured Streaming over arriving film ratings.
 
-One micro-batch handler maintains, per batch id, a set of tables under an output folder:
-
-* ``quarantine/batch_id=<b>``: invalid rows of the batch (rating NULL or outside 1..5, or
-  a NULL timestamp);
-* ``events/batch_id=<b>``: rating events first seen in batch b, one row per distinct
-  (uid, mid, rating, timestamp) with the earliest arrival time among the batch's copies;
-* ``daily/batch_id=<b>``: per UTC day, the events, rating sum and new raters that batch b
-  adds;
-* ``films/batch_id=<b>``: per film, the events and rating sum that batch b adds;
-* ``current/batch_id=<b>``: the current rating per (uid, mid) after batch b, merged from
-  the version of batch b - 1 and the batch's rows.
-
-Exactly once. Every table is written under its batch id with ``overwrite``, and every
-input of batch b is a table of batches below b. A batch that Spark replays after a
-failure or restart therefore rewrites the same partitions with the same rows: nothing
-is lost and nothing is written twice. Progress lives in the stream's checkpoint folder.
-
-Scale. Copies inside a batch collapse in a partial aggregate before any shuffle; the
-anti-join against earlier events reads only the four key columns. The daily and per-film
-tables hold additive deltas, so their final values are one small aggregate over deltas.
+Two streaming queries share one checkpoint folder:
+
+* invalid rows (rating NULL or outside 1..5, or a NULL timestamp) go to a quarantine
+  through Spark's file sink, which commits each micro-batch exactly once;
+* valid rows feed a streaming aggregation keyed by the event (uid, mid, rating,
+  timestamp). Spark's state store keeps, per event, its first and last arrival and the
+  batch time it was first seen, so each micro-batch learns which of its events are new
+  by a key lookup, without reading the event history.
+
+A ``foreachBatch`` handler then maintains, per batch id b:
+
+* ``events/batch_id=<b>``: events first seen in batch b, with their earliest arrival;
+* ``daily/batch_id=<b>``: per UTC day, the events, rating sum and new raters b adds;
+  ``day_raters/batch_id=<b>/day=<d>`` holds the (day, uid) pairs first seen in b, so a
+  batch reads only the earlier pairs of its own days;
+* ``films/batch_id=<b>``: per film, the events and rating sum that b adds;
+* ``current/batch_id=<b>``: the current rating per (uid, mid) after b, merged from the
+  version of b - 1 and the events b touched.
+
+Exactly once. Every table is written under its batch id with ``overwrite`` and reads only
+tables of earlier batches; a batch that Spark replays after a failure or restart sees the
+same input, state version and batch time, so it rewrites the same rows. Nothing is lost
+and nothing is written twice.
 """
 
 from __future__ import annotations
@@ -53,6 +56,7 @@ class RatingStreamHandler:
         "events": "uid BIGINT, mid BIGINT, rating BIGINT, timestamp BIGINT, first_ingested_at TIMESTAMP",
         "daily": "day DATE, n_ratings BIGINT, rating_sum BIGINT, new_raters BIGINT",
         "films": "mid BIGINT, cou BIGINT, rating_sum BIGINT",
+        "day_raters": "uid BIGINT, day DATE",
         "current": ("uid BIGINT, mid BIGINT, best STRUCT<timestamp: BIGINT, ingested_at: TIMESTAMP, "
                     "rating: BIGINT>, n_events BIGINT"),
     }
@@ -68,29 +72,33 @@ class RatingStreamHandler:
     def _initialize(self, spark: SparkSession) -> None:
         """Create every table with an empty partition -1, so later batches can read them."""
         for table, schema in self.SCHEMAS.items():
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._path(table, -1))
+            writer = spark.createDataFrame([], schema).write.mode("overwrite")
+            if table == "day_raters":
+                writer = writer.partitionBy("day")
+            writer.parquet(self._path(table, -1))
 
     def _before(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
         schema = self.SCHEMAS[table] + ", batch_id INT"
         return spark.read.schema(schema).parquet(self._path(table)).where(F.col("batch_id") < batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """``batch`` holds the events this micro-batch touched, with their state."""
         spark = batch.sparkSession
-        batch.where(~_valid(batch)).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        valid = batch.where(_valid(batch))
-        seen = self._before(spark, "events", batch_id)
-        batch_events = valid.groupBy(*EVENT_KEY).agg(F.min("ingested_at").alias("first_ingested_at"))
-        new = batch_events.join(seen.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+        new = batch.where(F.col("_first_seen") == F.col("_batch_time")).select(
+            *EVENT_KEY, "first_ingested_at")
         new.write.mode("overwrite").parquet(self._path("events", batch_id))
         new = spark.read.parquet(self._path("events", batch_id))
 
         if "daily" in self.outputs:
-            old_pairs = seen.select(_day().alias("day"), "uid").distinct()
-            new_pairs = new.select(_day().alias("day"), "uid").distinct().join(
-                old_pairs, ["day", "uid"], "left_anti")
+            pairs = new.select(_day().alias("day"), "uid").distinct()
+            days = [r.day for r in pairs.select("day").distinct().collect()]
+            earlier = self._before(spark, "day_raters", batch_id).where(F.col("day").isin(days))
+            fresh = pairs.join(earlier.select("day", "uid"), ["day", "uid"], "left_anti")
+            fresh.write.mode("overwrite").partitionBy("day").parquet(self._path("day_raters", batch_id))
+            fresh = spark.read.parquet(self._path("day_raters", batch_id))
             per_day = new.groupBy(_day().alias("day")).agg(
                 F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-            raters = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("new_raters"))
+            raters = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("new_raters"))
             per_day.join(raters, "day", "left").fillna(0, ["new_raters"]).write.mode(
                 "overwrite").parquet(self._path("daily", batch_id))
 
@@ -99,17 +107,18 @@ class RatingStreamHandler:
                 .write.mode("overwrite").parquet(self._path("films", batch_id))
 
         if "current" in self.outputs:
-            self._merge_current(spark, valid, new, batch_id)
+            self._merge_current(spark, batch, new, batch_id)
 
-    def _merge_current(self, spark: SparkSession, valid: DataFrame, new: DataFrame, batch_id: int) -> None:
+    def _merge_current(self, spark: SparkSession, touched: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Upsert the batch into the current-ratings table keyed by (uid, mid).
 
         The winner is the greatest (timestamp, ingested_at, rating); that order is a max,
         so merging the batch's best with the previous best gives the overall best.
         n_events grows by the batch's events not seen before.
         """
-        best = valid.groupBy("uid", "mid").agg(
-            F.max(F.struct("timestamp", "ingested_at", "rating")).alias("best_b"))
+        ranked = touched.select("uid", "mid", F.struct(
+            "timestamp", F.col("last_ingested_at").alias("ingested_at"), "rating").alias("_rank"))
+        best = ranked.groupBy("uid", "mid").agg(F.max("_rank").alias("best_b"))
         added = new.groupBy("uid", "mid").agg(F.count(F.lit(1)).alias("added"))
         delta = best.join(added, ["uid", "mid"], "left")
         previous = self._before(spark, "current", batch_id).where(F.col("batch_id") == batch_id - 1)
@@ -165,17 +174,26 @@ def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def run_rating_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       outputs: tuple[str, ...] = OUTPUTS,
-                      max_files_per_trigger: int | None = None) -> RatingStreamHandler:
+                      max_files_per_trigger: int | None = None,
+                      handler: RatingStreamHandler | None = None) -> RatingStreamHandler:
     """Process everything available in ``source`` and stop; a later call resumes from the
     checkpoint and processes only what arrived since."""
-    handler = RatingStreamHandler(out_dir, outputs)
+    handler = handler or RatingStreamHandler(out_dir, outputs)
     handler._initialize(spark)
-    query = (rating_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    rows = rating_stream(spark, source, max_files_per_trigger)
+    quarantine = (rows.where(~_valid(rows)).writeStream.format("parquet")
+                  .option("checkpointLocation", f"{checkpoint}/quarantine")
+                  .trigger(availableNow=True).start(handler._path("quarantine")))
+    events = (rows.where(_valid(rows)).withColumn("_time", F.current_timestamp())
+              .groupBy(*EVENT_KEY)
+              .agg(F.min("ingested_at").alias("first_ingested_at"),
+                   F.max("ingested_at").alias("last_ingested_at"),
+                   F.min("_time").alias("_first_seen"), F.max("_time").alias("_batch_time")))
+    query = (events.writeStream.outputMode("update").foreachBatch(handler)
+             .option("checkpointLocation", f"{checkpoint}/events")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
+    quarantine.awaitTermination()
     return handler
 
 

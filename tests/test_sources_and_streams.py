@@ -102,6 +102,14 @@ def _split_into_files(spark, root: str, folder: str, pieces: int) -> list[str]:
     return paths
 
 
+class RecordingHandler(ratings_stream.RatingStreamHandler):
+    """Keeps the rows of the last micro-batch so the test can hand them in again."""
+
+    def __call__(self, batch, batch_id):
+        self.last = (batch.collect(), batch.schema, batch_id)
+        super().__call__(batch, batch_id)
+
+
 def test_stream_survives_restart_and_replay(spark):
     root = data_root("odd")
     work = tempfile.mkdtemp(prefix="stream-test-")
@@ -113,20 +121,23 @@ def test_stream_survives_restart_and_replay(spark):
     for i, path in enumerate(files):
         os.link(path, os.path.join(source, os.path.basename(path)))
         if i in (1, 3, 5):  # stop and resume the job three times
-            handler = ratings_stream.run_rating_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+            handler = ratings_stream.run_rating_stream(
+                spark, source, out, ckpt, max_files_per_trigger=1, handler=RecordingHandler(out))
     batches = spark.read.parquet(os.path.join(out, "events")).select("batch_id").distinct().count()
     assert batches >= 6
     con = duck_for(root)
-    for name, result in [("ratings_stream_dedup", handler.events(spark)),
-                         ("daily_rating_counts", handler.daily(spark)),
-                         ("latest_rating_upsert", handler.current(spark))]:
+    results = {"ratings_stream_dedup": handler.events, "daily_rating_counts": handler.daily,
+               "latest_rating_upsert": handler.current}
+    for name, result in results.items():
         sql = reference_sql(name, "tabulon.streaming")
-        assert rows_of_spark(result) == rows_of_duck(con, sql), name
-    # Replaying the last batch must change nothing.
-    before = rows_of_spark(handler.current(spark))
-    last = spark.read.parquet(os.path.join(out, "events")).agg(F.max("batch_id")).first()[0]
-    replay = spark.read.parquet(files[-1])
-    handler(replay, last)
-    assert rows_of_spark(handler.current(spark)) == before
-    assert rows_of_spark(handler.events(spark)) == rows_of_duck(
-        con, reference_sql("ratings_stream_dedup", "tabulon.streaming"))
+        assert rows_of_spark(result(spark)) == rows_of_duck(con, sql), name
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    raw = read_table(spark, root, "film_ratings")
+    invalid = raw.where(~(F.col("rating").between(1, 5) & F.col("timestamp").isNotNull())
+                        | F.col("rating").isNull()).count()
+    assert quarantined == invalid
+    # Handing the last micro-batch in again, as Spark does after a failure, changes nothing.
+    before = {name: rows_of_spark(result(spark)) for name, result in results.items()}
+    rows, schema, batch_id = handler.last
+    handler(spark.createDataFrame(rows, schema), batch_id)
+    assert {name: rows_of_spark(result(spark)) for name, result in results.items()} == before

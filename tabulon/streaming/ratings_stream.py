@@ -13,8 +13,8 @@ A ``foreachBatch`` handler then maintains, per batch id b:
 
 * ``events/batch_id=<b>``: events first seen in batch b, with their earliest arrival;
 * ``daily/batch_id=<b>``: per UTC day, the events, rating sum and new raters b adds;
-  ``day_raters/batch_id=<b>/day=<d>`` holds the (day, uid) pairs first seen in b, so a
-  batch reads only the earlier pairs of its own days;
+  ``day_raters/batch_id=<b>/month=<m>`` holds the (day, uid) pairs first seen in b, so a
+  batch reads only the earlier pairs of the months it touches;
 * ``films/batch_id=<b>``: per film, the events and rating sum that b adds;
 * ``current/batch_id=<b>``: the current rating per (uid, mid) after b, merged from the
   version of b - 1 and the events b touched.
@@ -56,7 +56,7 @@ class RatingStreamHandler:
         "events": "uid BIGINT, mid BIGINT, rating BIGINT, timestamp BIGINT, first_ingested_at TIMESTAMP",
         "daily": "day DATE, n_ratings BIGINT, rating_sum BIGINT, new_raters BIGINT",
         "films": "mid BIGINT, cou BIGINT, rating_sum BIGINT",
-        "day_raters": "uid BIGINT, day DATE",
+        "day_raters": "uid BIGINT, day DATE, month DATE",
         "current": ("uid BIGINT, mid BIGINT, best STRUCT<timestamp: BIGINT, ingested_at: TIMESTAMP, "
                     "rating: BIGINT>, n_events BIGINT"),
     }
@@ -74,7 +74,7 @@ class RatingStreamHandler:
         for table, schema in self.SCHEMAS.items():
             writer = spark.createDataFrame([], schema).write.mode("overwrite")
             if table == "day_raters":
-                writer = writer.partitionBy("day")
+                writer = writer.partitionBy("month")
             writer.parquet(self._path(table, -1))
 
     def _before(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
@@ -90,11 +90,12 @@ class RatingStreamHandler:
         new = spark.read.parquet(self._path("events", batch_id))
 
         if "daily" in self.outputs:
-            pairs = new.select(_day().alias("day"), "uid").distinct()
-            days = [r.day for r in pairs.select("day").distinct().collect()]
-            earlier = self._before(spark, "day_raters", batch_id).where(F.col("day").isin(days))
+            pairs = new.select(_day().alias("day"), "uid").distinct().withColumn(
+                "month", F.trunc("day", "month"))
+            months = [r.month for r in pairs.select("month").distinct().collect()]
+            earlier = self._before(spark, "day_raters", batch_id).where(F.col("month").isin(months))
             fresh = pairs.join(earlier.select("day", "uid"), ["day", "uid"], "left_anti")
-            fresh.write.mode("overwrite").partitionBy("day").parquet(self._path("day_raters", batch_id))
+            fresh.write.mode("overwrite").partitionBy("month").parquet(self._path("day_raters", batch_id))
             fresh = spark.read.parquet(self._path("day_raters", batch_id))
             per_day = new.groupBy(_day().alias("day")).agg(
                 F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))

@@ -1,0 +1 @@
+"""Classifiers, nearest neighbours, kernel SVM, soft voting, validation and tuning."""

@@ -1,0 +1 @@
+"""DataFrame building blocks: joins, positions, aggregates, folds and feature stages."""

@@ -41,3 +41,28 @@ def test_title_statistics_aggregate_before_the_film_join(spark, capsys):
     join_line = next(i for i, line in enumerate(head.splitlines()) if "BroadcastHashJoin" in line)
     below = head.splitlines()[join_line + 1]
     assert "HashAggregate" in below
+
+
+def test_dimension_join_falls_back_to_a_shuffle_join(spark, capsys):
+    from tabulon.operators.relational import join_dimension
+
+    facts = spark.range(0, 2000).selectExpr("id % 50 AS k", "id AS v")
+    dim = spark.range(0, 50).selectExpr("id AS k", "id * 10 AS w")
+    broadcast = join_dimension(facts, dim, "k")
+    shuffled = join_dimension(facts, dim, "k", max_rows=10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(shuffled, capsys)
+        assert "BroadcastHashJoin" not in plan.split("\n\n")[0]
+        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in _plan(broadcast, capsys).split("\n\n")[0]
+
+
+def test_partitions_follow_row_counts(spark):
+    from tabulon.operators.relational import size_partitions
+
+    small = spark.range(0, 1000, numPartitions=8)
+    assert size_partitions(small, rows_per_partition=400).rdd.getNumPartitions() == 3
+    assert size_partitions(spark.range(0, 1000, numPartitions=1), 100).rdd.getNumPartitions() == 10

@@ -13,7 +13,7 @@ from tabulon.models import validation as val
 from tabulon.models.ensemble import SoftVoteModel
 from tabulon.models.kernel import CalibratedSvm, RbfSvm
 from tabulon.operators.folds import holdout_split
-from tabulon.plans import modeling, reference_sql
+from tabulon.plans import modeling, passengers, reference_sql
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 FLOOR = 0.70
@@ -129,3 +129,32 @@ def test_full_grids_are_the_listed_products():
     first = val.expand_grid(modeling.FOREST_GRID)[:2]
     assert first == [{"max_features": 1, "min_leaf": 1, "n_trees": 100},
                      {"max_features": 1, "min_leaf": 1, "n_trees": 300}]
+
+
+def test_tree_submission_writes_the_prediction_file(spark):
+    import glob
+    import os
+    import tempfile
+
+    root = data_root("sf0.01")
+    out = tempfile.mkdtemp(prefix="submission-")
+    result = modeling.tree_submission(spark, root, out_dir=out)
+    test_ids = spark.read.parquet(os.path.join(root, "passenger_test.parquet")).select("PassengerId")
+    assert result.count() == test_ids.count() == result.select("PassengerId").distinct().count()
+    assert {r.Survived for r in result.select("Survived").distinct().collect()} <= {0, 1}
+    for part in glob.glob(os.path.join(out, "submission", "part-*.csv")):
+        with open(part) as fh:
+            assert fh.readline().strip() == "PassengerId,Survived"
+    for table in ("profile", "training_accuracy", "confusion_matrix"):
+        assert spark.read.parquet(os.path.join(out, table)).count() > 0
+
+
+def test_exploration_job_writes_every_table(spark):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="exploration-")
+    stacked = passengers.passenger_exploration(spark, data_root("sf0.01"), out_dir=out)
+    tables = {r.table for r in stacked.select("table").distinct().collect()}
+    assert tables == {"survival_by_group", "survival_by_bin", "survival_points", "correlation", "chi2"}
+    assert all(os.path.isdir(os.path.join(out, t)) for t in tables)

@@ -205,3 +205,21 @@ def test_recipe_stages_save_and_load(spark):
     assert by_id[2][5] == 0 and by_id[1][5] == 0
     assert by_id[1][3] == 2 and by_id[4][3] == -1
     assert round(by_id[2][4], 6) == 0.0
+
+
+def test_positions_match_a_plain_sort(spark):
+    import random
+
+    rng = random.Random(7)
+    keys = rng.sample(range(-10**12, 10**12), 2500)
+    df = spark.createDataFrame([(k, k % 3) for k in keys], "k BIGINT, g BIGINT").repartition(11)
+    got = {r.k: r.position for r in with_position(df, ["k"], num_partitions=7).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
+    folds = stratified_kfold(df, "g", "k", 4).collect()
+    for g in (0, 1, 2):
+        members = sorted(r.k for r in folds if r.g == g)
+        by_key = {r.k: r.fold for r in folds if r.g == g}
+        m = len(members)
+        sizes = [m // 4 + (1 if i < m % 4 else 0) for i in range(4)]
+        expected = [f for f, size in enumerate(sizes) for _ in range(size)]
+        assert [by_key[k] for k in members] == expected

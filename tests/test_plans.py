@@ -66,3 +66,10 @@ def test_partitions_follow_row_counts(spark):
     small = spark.range(0, 1000, numPartitions=8)
     assert size_partitions(small, rows_per_partition=400).rdd.getNumPartitions() == 3
     assert size_partitions(spark.range(0, 1000, numPartitions=1), 100).rdd.getNumPartitions() == 10
+
+
+def test_event_copies_collapse_before_the_shuffle(spark, capsys):
+    plan = _plan(ratings.ratings_per_rater(spark, data_root("sf0.01")), capsys)
+    tree = plan.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    assert exchanges and all("HashAggregate" in tree[i + 1] for i in exchanges)

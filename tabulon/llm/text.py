@@ -22,7 +22,7 @@ _LOWER[65:91] += 32
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the text of each holds about ``max_bytes`` (one row at least)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -86,6 +86,12 @@ def distinct_words(column: pa.Array, lower: bool = True) -> tuple[pa.Array, np.n
     return words, codes, np.bincount(rows, minlength=len(counts))
 
 
+def marked(words: pa.Array, before: str, after: str) -> pa.Array:
+    """Every string between two marks, so that n-grams tell its edges."""
+    kind = pa.large_string()
+    return pc.binary_join_element_wise(pa.scalar(before, kind), words.cast(kind), pa.scalar(after, kind), pa.scalar("", kind))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of every string in one array, and each string's length."""
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)

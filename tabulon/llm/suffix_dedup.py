@@ -162,7 +162,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = staged(_sharded(runs), "found")
     windows = found.where("first is not null").select("key", "first", "last").union(_merged(found))
     spans = staged(windows.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
-    return join_dimension(texts, spans, "key", how="left", max_rows=50_000).mapInArrow(
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
@@ -195,7 +195,7 @@ def _shared_runs(texts: DataFrame) -> DataFrame:
                 pa.array([body[a:b].tobytes() for a, b in zip(first.tolist(), (last + WINDOW).tolist())], pa.binary())],
                 ["anchor", "key", "start", "body"])
 
-    return join_dimension(texts.select("key", "text"), places, "key", max_rows=50_000).mapInArrow(runs, _RUNS)
+    return texts.select("key", "text").join(places, "key").mapInArrow(runs, _RUNS)
 
 
 def _sharded(runs: DataFrame) -> DataFrame:

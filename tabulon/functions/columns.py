@@ -70,9 +70,9 @@ def missing_flags(column: str) -> tuple[Column, Column]:
 
 
 def log_or_zero(column: Column | str) -> Column:
-    """Natural log where the value is positive, else 0 (NULL stays NULL)."""
+    """Natural log where the value is positive, else 0, also for NULL."""
     c = _c(column)
-    return F.when(c > 0, F.log(c)).when(c.isNotNull(), F.lit(0.0)).cast("double")
+    return F.when(c > 0, F.log(c)).otherwise(F.lit(0.0)).cast("double")
 
 
 def cut(column: Column | str, edges: Sequence[float]) -> Column:

@@ -338,8 +338,9 @@ def passenger_exploration(spark: SparkSession, root: str, out_dir: str | None =
     stacked = []
     for name, _ in parts.items():
         df = spark.read.parquet(f"{out}/{name}")
-        measures = [c for c, t in df.dtypes if t in ("bigint", "double", "int") and c not in ("bin",)]
-        keys = [c for c in df.columns if c not in measures]
+        point_keys = ["attribute", "value", "Survived"] if name == "survival_points" else []
+        measures = [c for c, t in df.dtypes if t in ("bigint", "double", "int") and c not in ("bin", *point_keys)]
+        keys = point_keys or [c for c in df.columns if c not in measures]
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in keys])
         stacked.append(df.select(F.lit(name).alias("table"), key.alias("key"), F.explode(F.array(*[
             F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures

@@ -114,7 +114,7 @@ def _finish_title_stats(per_title: DataFrame) -> DataFrame:
                  - F.col("s").cast(dec) * F.col("s").cast(dec)).cast("double")
     variance = F.when(
         F.col("n") > 1,
-        numerator / (F.col("n").cast("double") * (F.col("n") - 1).cast("double")),
+        F.greatest(numerator / (F.col("n").cast("double") * (F.col("n") - 1).cast("double")), F.lit(0.0)),
     )
     return per_title.select(
         "title",
@@ -122,7 +122,7 @@ def _finish_title_stats(per_title: DataFrame) -> DataFrame:
         (F.col("s") / F.col("n")).alias("rating"),
         F.when(F.col("nf") > 0, F.col("sf") / F.col("nf")).alias("F"),
         F.when(F.col("nm") > 0, F.col("sm") / F.col("nm")).alias("M"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("std"),
+        F.sqrt(variance).alias("std"),
         (F.col("n") >= MIN_COUNT).alias("active"),
     )
 
@@ -135,9 +135,11 @@ def _title_stats(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def rating_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid rating event joined to its rater and film."""
+    """Every valid rating event joined to its rater and film, written as a table and read back."""
     raters, films, ratings = (read_table(spark, root, t) for t in ("raters", "films", "film_ratings"))
-    return rating_facts_of(rating_events(ratings), raters, films)
+    path = f"{work_dir(spark, 'rating-facts')}/rating_facts"
+    rating_facts_of(rating_events(ratings), raters, films).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def most_rated_of(stats: DataFrame, k: int = 10) -> DataFrame:

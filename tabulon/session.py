@@ -47,6 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if existing:
         return existing
     current = context.getConf().get(_CHECKPOINT_KEY, None)
+    on_one_machine = context.master.startswith("local") and "cluster" not in context.master
+    if not current and not on_one_machine:
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tabulon-ckpt-")
     context.setCheckpointDir(current)

@@ -20,8 +20,8 @@ from tabulon.session import work_dir
 from tabulon.sources.tables import read_table
 
 BOM = "\ufeff"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER = r"\A[+-]?[0-9]+\z"
+DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Age band codes accepted in users.dat.
 AGE_CODES = [1, 18, 25, 35, 45, 50, 56]
 # A comma that is followed by an even number of double quotes lies outside any quoted field.
@@ -121,7 +121,7 @@ def parse_passenger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cleaned = lines.withColumn("_text", clean_line(F.col("line")))
     headers = cleaned.where(F.col("line_no") == 1).select(
-        "file", F.split(F.col("_text"), ",", -1).alias("_header"))
+        "file", split_csv_fields(F.col("_text")).alias("_header"))
     data = cleaned.where(F.col("line_no") != 1)
     joined = join_dimension(data, headers, "file", how="left").withColumn(
         "_f", split_csv_fields(F.col("_text")))

@@ -96,7 +96,8 @@ class RatingStreamHandler:
             earlier = self._before(spark, "day_raters", batch_id).where(F.col("month").isin(months))
             fresh = pairs.join(earlier.select("day", "uid"), ["day", "uid"], "left_anti")
             fresh.write.mode("overwrite").partitionBy("month").parquet(self._path("day_raters", batch_id))
-            fresh = spark.read.parquet(self._path("day_raters", batch_id))
+            fresh = spark.read.schema(self.SCHEMAS["day_raters"]).parquet(  # a batch may have no new pair
+                self._path("day_raters", batch_id))
             per_day = new.groupBy(_day().alias("day")).agg(
                 F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
             raters = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("new_raters"))

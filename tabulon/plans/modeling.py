@@ -20,14 +20,16 @@ from tabulon.operators.folds import holdout_split, kfold, stratified_kfold
 from tabulon.plans.passengers import (
     BASIC_FEATURES,
     ENGINEERED_FEATURES,
+    ENGINEERED_SOURCES,
     basic_features_of,
-    distinct_train,
+    basic_passenger_features,
     engineered_of,
+    pooled,
 )
 from tabulon.operators.relational import size_partitions
 from tabulon.session import ensure_checkpoint_dir, work_dir
 from tabulon.sources.files import write_predictions
-from tabulon.sources.tables import PASSENGER_COLUMNS, read_table
+from tabulon.sources.tables import read_table
 
 # Grids searched by the tuning jobs, each parameter listed in the order it is searched.
 FOREST_GRID = {"max_features": [1, 3, 10], "min_leaf": [1, 3, 10], "n_trees": [100, 300, 500]}
@@ -48,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def basic_train_set(spark: SparkSession, root: str) -> DataFrame:
     """(PassengerId, features, label) of distinct training passengers, basic recipe."""
     ensure_checkpoint_dir(spark)
-    return materialize(clf.assemble(basic_features_of(distinct_train(spark, root)), BASIC_FEATURES))
+    return materialize(clf.assemble(basic_passenger_features(spark, root), BASIC_FEATURES))
 
 
 def basic_test_set(spark: SparkSession, root: str) -> DataFrame:
@@ -61,12 +63,8 @@ def basic_test_set(spark: SparkSession, root: str) -> DataFrame:
 def engineered_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(training set, test set) of the thirteen engineered features from pooled statistics."""
     ensure_checkpoint_dir(spark)
-    train = distinct_train(spark, root)
-    test = read_table(spark, root, "passenger_test")
-    pooled = (train.select(*PASSENGER_COLUMNS, "Survived").withColumn("is_train", F.lit(True))
-              .unionByName(test.select(*PASSENGER_COLUMNS).withColumn("Survived", F.lit(None).cast("bigint"))
-                           .withColumn("is_train", F.lit(False))))
-    features = engineered_of(pooled, keep=("Survived",)).checkpoint()
+    people = pooled(spark, root, "Survived", *ENGINEERED_SOURCES)
+    features = engineered_of(people, keep=("Survived",)).checkpoint()
     train_set = clf.assemble(features.where("is_train"), ENGINEERED_FEATURES)
     test_set = clf.assemble(features.where(~F.col("is_train")), ENGINEERED_FEATURES, label=None)
     return materialize(train_set), materialize(test_set)

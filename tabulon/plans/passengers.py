@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import (
+    add_columns,
     cut,
     extract_honorific,
     log_or_zero,
+    missing_flags,
     normalized_lower,
     normalized_upper,
 )
@@ -43,6 +45,8 @@ ENGINEERED_FEATURES = [
     "Age", "Fare", "FamilySize", "Cabin_null", "Cabin_nnull", "Sex_female", "Sex_male",
     "Pclass_1", "Pclass_2", "Pclass_3", "Embarked_C", "Embarked_Q", "Embarked_S",
 ]
+# Columns that the engineered recipe reads.
+ENGINEERED_SOURCES = ["Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Fare", "Cabin", "Embarked"]
 BASIC_FEATURES = ["Pclass", "Sex", "Age", "Fare", "Embarked"]
 NUMERIC_COLUMNS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
 CHI2_FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
@@ -50,20 +54,27 @@ CHI2_FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
 
 # ------------------------------------------------------------------------------ input
 
-def distinct_train(spark: SparkSession, root: str) -> DataFrame:
-    """passenger_train with exact repeated rows kept once (one row per PassengerId)."""
-    return read_table(spark, root, "passenger_train").dropDuplicates()
+def distinct_train(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per passenger of passenger_train, with PassengerId and ``columns`` (by default all).
+
+    Rows equal in PassengerId are copies of each other, so only the columns asked for are read
+    and shuffled to keep one of them.
+    """
+    train = read_table(spark, root, "passenger_train")
+    return (train.select("PassengerId", *columns) if columns else train).dropDuplicates()
 
 
-def pooled_of(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Training rows without the label stacked on test rows, flagged by origin."""
-    return (train.select(*PASSENGER_COLUMNS).dropDuplicates().withColumn("is_train", F.lit(True))
-            .unionByName(test.select(*PASSENGER_COLUMNS).withColumn("is_train", F.lit(False))))
+def pooled(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """PassengerId, ``columns`` and ``is_train`` of training passengers, once each, and test passengers."""
+    train = distinct_train(spark, root, *columns) if columns else distinct_train(spark, root, *PASSENGER_COLUMNS[1:])
+    test = read_table(spark, root, "passenger_test").select(*[c for c in train.columns if c != "Survived"])
+    return train.withColumn("is_train", F.lit(True)).unionByName(
+        test.withColumn("is_train", F.lit(False)), allowMissingColumns=True)
 
 
 def pooled_passengers(spark: SparkSession, root: str) -> DataFrame:
     """Training and test passengers in one keyed table, without the label."""
-    return pooled_of(read_table(spark, root, "passenger_train"), read_table(spark, root, "passenger_test"))
+    return pooled(spark, root)
 
 
 # ------------------------------------------------------------------- basic recipe
@@ -95,7 +106,7 @@ def basic_features_of(df: DataFrame, keep: tuple[str, ...] = (), fit: DataFrame
 
 def basic_passenger_features(spark: SparkSession, root: str) -> DataFrame:
     """Five model features per training passenger: Pclass, Sex and port codes, filled Age and Fare."""
-    return basic_features_of(distinct_train(spark, root))
+    return basic_features_of(distinct_train(spark, root, "Survived", *BASIC_FEATURES))
 
 
 def basic_test_features(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +116,8 @@ def basic_test_features(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- engineered recipe
 
-def with_titles(pooled: DataFrame) -> DataFrame:
-    return pooled.withColumn("Title", extract_honorific("Name"))
+def with_titles(people: DataFrame) -> DataFrame:
+    return people.withColumn("Title", extract_honorific("Name"))
 
 
 def impute_age_by_title(titled: DataFrame) -> DataFrame:
@@ -114,14 +125,14 @@ def impute_age_by_title(titled: DataFrame) -> DataFrame:
     return impute_group_mean(titled, "Age", "Title")
 
 
-def fill_fare_class3(pooled: DataFrame) -> DataFrame:
+def fill_fare_class3(people: DataFrame) -> DataFrame:
     """Every missing Fare becomes the mean known Fare of class 3, whatever the row's class."""
-    return impute_subset_mean(pooled, "Fare", F.col("Pclass") == 3)
+    return impute_subset_mean(people, "Fare", F.col("Pclass") == 3)
 
 
-def fill_port_mode(pooled: DataFrame) -> DataFrame:
+def fill_port_mode(people: DataFrame) -> DataFrame:
     """Normalise the port (trim, upper-case) and fill NULL with the most frequent one."""
-    return impute_mode(pooled.withColumn("Embarked", normalized_upper("Embarked")), ["Embarked"])
+    return impute_mode(people.withColumn("Embarked", normalized_upper("Embarked")), ["Embarked"])
 
 
 def standardize_column(df: DataFrame, column: str) -> DataFrame:
@@ -137,78 +148,101 @@ def one_hot_columns(df: DataFrame) -> list:
             for name, values in DUMMIES.items() for v in values]
 
 
-def engineered_of(pooled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _filled_moments(people: DataFrame) -> tuple[str | None, float | None, float | None, float | None]:
+    """Modal port, class-3 mean fare, and mean and population deviation of the filled fare.
+
+    All come from one pass: filling ``u`` missing fares with ``c`` moves the mean and variance of
+    the ``k`` known ones by a formula, so the filled column need not be read again.
+    """
+    row = people.agg(
+        agg.column_mode(normalized_upper("Embarked")).alias("port"),
+        agg.column_mean(people, "Fare", F.col("Pclass") == 3).alias("c"),
+        F.count("Fare").alias("k"), F.count(F.when(F.col("Fare").isNull(), 1)).alias("u"),
+        F.avg("Fare").alias("m"), F.var_pop("Fare").alias("v")).first()
+    if row.m is None:
+        return row.port, None, None, None
+    u = row.u if row.c is not None else 0
+    fill = row.c if u else row.m
+    n = row.k + u
+    mean = (row.k * row.m + u * fill) / n
+    variance = (row.k * (row.v + (row.m - mean) ** 2) + u * (fill - mean) ** 2) / n
+    return row.port, row.c, mean, variance ** 0.5
+
+
+def engineered_of(people: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The thirteen engineered features for every pooled passenger; ``keep`` columns
     (such as the label) pass through unchanged."""
-    ported = fill_port_mode(pooled)
-    aged = impute_age_by_title(with_titles(ported))
-    fared = standardize_column(fill_fare_class3(aged), "Fare")
-    return fared.select(
+    port, class3_fare, mean, deviation = _filled_moments(people)
+    aged = impute_age_by_title(with_titles(people))
+    fare = F.coalesce(F.col("Fare"), F.lit(class3_fare).cast("double"))
+    scaled = (fare - F.lit(mean)) / F.lit(deviation) if deviation else F.when(fare.isNotNull(), F.lit(0.0))
+    filled = aged.withColumns({"Embarked": F.coalesce(normalized_upper("Embarked"), F.lit(port).cast("string")),
+                               "Fare": scaled})
+    return filled.select(
         "PassengerId", "is_train",
         cut("Age", AGE_EDGES).alias("Age"),
         "Fare",
-        (F.col("SibSp") + F.col("Parch")).alias("FamilySize"),
-        F.col("Cabin").isNull().cast("int").alias("Cabin_null"),
-        F.col("Cabin").isNotNull().cast("int").alias("Cabin_nnull"),
-        *one_hot_columns(fared),
+        add_columns("SibSp", "Parch").alias("FamilySize"),
+        *missing_flags("Cabin"),
+        *one_hot_columns(filled),
         *keep,
     )
 
 
 def engineered_passenger_features(spark: SparkSession, root: str) -> DataFrame:
     """Thirteen engineered features per pooled passenger from pooled statistics."""
-    return engineered_of(pooled_passengers(spark, root))
+    return engineered_of(pooled(spark, root, *ENGINEERED_SOURCES))
 
 
 def passenger_titles(spark: SparkSession, root: str) -> DataFrame:
     """Each pooled passenger's honorific title read from the name."""
-    return with_titles(pooled_passengers(spark, root)).select("PassengerId", "is_train", "Name", "Title")
+    return with_titles(pooled(spark, root, "Name")).select("PassengerId", "is_train", "Name", "Title")
 
 
 def age_imputed_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Missing ages filled with the mean known age of the passenger's title."""
-    filled = impute_age_by_title(with_titles(pooled_passengers(spark, root)))
+    filled = impute_age_by_title(with_titles(pooled(spark, root, "Name", "Age")))
     return filled.select("PassengerId", "is_train", "Title", "Age")
 
 
 def fare_imputed_class3_mean(spark: SparkSession, root: str) -> DataFrame:
     """Missing fares filled with the class-3 mean fare."""
-    return fill_fare_class3(pooled_passengers(spark, root)).select("PassengerId", "is_train", "Pclass", "Fare")
+    return fill_fare_class3(pooled(spark, root, "Pclass", "Fare")).select("PassengerId", "is_train", "Pclass", "Fare")
 
 
 def age_fare_bins(spark: SparkSession, root: str) -> DataFrame:
     """Right-closed band codes of raw age and fare, -1 for missing or outside."""
-    pooled = pooled_passengers(spark, root)
-    return pooled.select("PassengerId", "is_train", cut("Age", AGE_EDGES).alias("age_bin"),
+    people = pooled(spark, root, "Age", "Fare")
+    return people.select("PassengerId", "is_train", cut("Age", AGE_EDGES).alias("age_bin"),
                          cut("Fare", FARE_EDGES).alias("fare_bin"))
 
 
 def fare_standardized(spark: SparkSession, root: str) -> DataFrame:
     """Filled fare as a z-score with pooled mean and population deviation."""
-    filled = fill_fare_class3(pooled_passengers(spark, root))
+    filled = fill_fare_class3(pooled(spark, root, "Pclass", "Fare"))
     return standardize_column(filled, "Fare").select("PassengerId", "is_train", "Fare")
 
 
 def fare_log_transform(spark: SparkSession, root: str) -> DataFrame:
     """Natural log of the filled fare, 0 where it is not positive."""
-    filled = fill_fare_class3(pooled_passengers(spark, root))
+    filled = fill_fare_class3(pooled(spark, root, "Pclass", "Fare"))
     return filled.select("PassengerId", "is_train", log_or_zero("Fare").alias("log_fare"))
 
 
 def port_mode_fill(spark: SparkSession, root: str) -> DataFrame:
     """Normalised port with NULL filled by the pooled most frequent port."""
-    return fill_port_mode(pooled_passengers(spark, root)).select("PassengerId", "is_train", "Embarked")
+    return fill_port_mode(pooled(spark, root, "Embarked")).select("PassengerId", "is_train", "Embarked")
 
 
 def passenger_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Dummy columns for sex, ticket class and (filled) port."""
-    filled = fill_port_mode(pooled_passengers(spark, root))
+    filled = fill_port_mode(pooled(spark, root, "Sex", "Pclass", "Embarked"))
     return filled.select("PassengerId", "is_train", *one_hot_columns(filled))
 
 
 def passengers_missing_age(spark: SparkSession, root: str) -> DataFrame:
     """Training passengers without an age, with the name their title comes from."""
-    train = distinct_train(spark, root)
+    train = distinct_train(spark, root, "Pclass", "Name", "Age")
     return train.where(F.col("Age").isNull()).select("PassengerId", "Pclass", "Name")
 
 
@@ -226,7 +260,7 @@ def distinct_port_values(spark: SparkSession, root: str) -> DataFrame:
 
 def label_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Passengers per outcome, most frequent first."""
-    return agg.value_counts(distinct_train(spark, root), "Survived")
+    return agg.value_counts(distinct_train(spark, root, "Survived"), "Survived")
 
 
 def passenger_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +308,7 @@ def _outcome_shares(long: DataFrame) -> DataFrame:
 
 def survival_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Survival counts and shares by sex, ticket class and port."""
-    train = distinct_train(spark, root)
+    train = distinct_train(spark, root, "Survived", "Sex", "Pclass", "Embarked")
     return _outcome_shares(_attribute_values(train, {
         "Sex": normalized_lower("Sex"), "Pclass": F.col("Pclass").cast("string"),
         "Embarked": normalized_upper("Embarked")}))
@@ -282,7 +316,7 @@ def survival_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_by_bin(spark: SparkSession, root: str) -> DataFrame:
     """Survival counts and shares by age band and fare band (-1 for missing or outside)."""
-    train = distinct_train(spark, root)
+    train = distinct_train(spark, root, "Survived", "Age", "Fare")
     shares = _outcome_shares(_attribute_values(train, {
         "Age": cut("Age", AGE_EDGES), "Fare": cut("Fare", FARE_EDGES)}))
     return shares.withColumnRenamed("value", "bin")
@@ -290,14 +324,14 @@ def survival_by_bin(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_points(spark: SparkSession, root: str) -> DataFrame:
     """Counts per (raw value, outcome) for age and fare; missing values dropped."""
-    train = distinct_train(spark, root)
+    train = distinct_train(spark, root, "Survived", "Age", "Fare")
     long = _attribute_values(train, {"Age": F.col("Age"), "Fare": F.col("Fare")})
     return long.where(F.col("value").isNotNull()).groupBy("attribute", "value", "Survived").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def _encoded_train(spark: SparkSession, root: str) -> DataFrame:
-    return basic_features_of(distinct_train(spark, root), keep=("SibSp", "Parch"))
+    return basic_features_of(distinct_train(spark, root, "Survived", *BASIC_FEATURES, "SibSp", "Parch"), keep=("SibSp", "Parch"))
 
 
 def passenger_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -351,21 +385,55 @@ def passenger_exploration(spark: SparkSession, root: str, out_dir: str | None =
     return out_df
 
 
+def train_test_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Training and test passengers' distributions side by side, per attribute and value.
+
+    Age and fare are compared by band. A value that only one table has keeps its row, so that a
+    model's users see what it was never trained on.
+    """
+    people = pooled(spark, root, "Sex", "Embarked", "Pclass", "SibSp", "Parch", "Age", "Fare")
+    values = {"Sex": normalized_lower("Sex"), "Embarked": normalized_upper("Embarked"),
+              **{c: F.col(c) for c in ("Pclass", "SibSp", "Parch")},
+              "Age": cut("Age", AGE_EDGES), "Fare": cut("Fare", FARE_EDGES)}
+    pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), F.coalesce(x.cast("string"), F.lit("missing")).alias("value"))
+                      for name, x in values.items()])
+    counts = people.select("is_train", F.inline(pairs)).groupBy("attribute", "value").agg(
+        F.count(F.when(F.col("is_train"), 1)).alias("n_train"), F.count(F.when(~F.col("is_train"), 1)).alias("n_test"))
+    totals = counts.groupBy("attribute").agg(F.sum("n_train").alias("_train"), F.sum("n_test").alias("_test"))
+    return counts.join(F.broadcast(totals), "attribute").select(  # one row per attribute
+        "attribute", "value", "n_train", "n_test", F.try_divide("n_train", "_train").alias("train_share"),
+        F.try_divide("n_test", "_test").alias("test_share"))
+
+
+def travel_party_features(spark: SparkSession, root: str) -> DataFrame:
+    """For every passenger: the size of the party on the ticket, the fare per head, and how the
+    others fared. A passenger's own outcome never enters their row, so a model may use it."""
+    people = pooled(spark, root, "Survived", "Ticket", "Fare")
+    parties = people.groupBy("Ticket").agg(
+        F.count(F.lit(1)).alias("party_size"), F.count(F.when(F.col("is_train"), 1)).alias("_known"),
+        F.coalesce(F.sum("Survived"), F.lit(0)).alias("_survived")).withColumnRenamed("Ticket", "_ticket")
+    joined = people.join(parties, F.col("Ticket").eqNullSafe(F.col("_ticket")))
+    others = F.col("_known") - F.col("is_train").cast("bigint")
+    survived = F.col("_survived") - F.coalesce("Survived", F.lit(0))
+    return joined.select("PassengerId", "is_train", "party_size", (F.col("Fare") / F.col("party_size")).alias("fare_per_head"),
+                         others.alias("others_known"), F.try_divide(survived, others).alias("others_survived_share"))
+
+
 # ---------------------------------------------------------------------------- folds
 
 def holdout_split(spark: SparkSession, root: str, train: float = 0.75, seed: int = 17) -> DataFrame:
     """Seeded split of training passengers into exactly floor(0.75 n) fitting rows and the rest."""
-    ids = distinct_train(spark, root).select("PassengerId")
+    ids = read_table(spark, root, "passenger_train").select("PassengerId").distinct()
     return _holdout(ids, "PassengerId", train, seed)
 
 
 def kfold_assignment(spark: SparkSession, root: str, k: int = 5, seed: int = 17) -> DataFrame:
     """Seeded, unstratified k-fold assignment of training passengers."""
-    ids = distinct_train(spark, root).select("PassengerId")
+    ids = read_table(spark, root, "passenger_train").select("PassengerId").distinct()
     return _kfold(ids, "PassengerId", k, seed)
 
 
 def stratified_folds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Contiguous chunks of each survival class in id order."""
-    labelled = distinct_train(spark, root).select("PassengerId", "Survived")
+    labelled = distinct_train(spark, root, "Survived")
     return stratified_kfold(labelled, "Survived", "PassengerId", k).select("PassengerId", "Survived", "fold")

@@ -96,12 +96,11 @@ def logistic_l1(C: float = 1.0, tol: float = 1e-6) -> PenalisedLogistic:
 @dataclass
 class Perceptron:
     """One hidden layer (sigmoid units) and a softmax output, trained by L-BFGS on
-    standardised inputs. ``learning_rate`` is used by the gradient-descent solver only."""
+    standardised inputs until the loss improves by less than the share ``tol``, or for ``max_iter`` iterations."""
 
     hidden: int = 500
-    learning_rate: float = 0.001
     max_iter: int = 100
-    solver: str = "l-bfgs"
+    tol: float = 1e-4
     seed: int = SEED
 
     def fit(self, df: DataFrame):
@@ -109,9 +108,9 @@ class Perceptron:
         scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True)
         net = MultilayerPerceptronClassifier(
             layers=[width, self.hidden, 2], featuresCol="_scaled", maxIter=self.max_iter,
-            stepSize=self.learning_rate, solver=self.solver, seed=self.seed)
+            tol=self.tol, seed=self.seed)
         return Pipeline(stages=[scaler, net]).fit(df)
 
 
-def mlp(hidden: int = 500, learning_rate: float = 0.001, max_iter: int = 100) -> Perceptron:
-    return Perceptron(hidden=hidden, learning_rate=learning_rate, max_iter=max_iter)
+def mlp(hidden: int = 500, max_iter: int = 100) -> Perceptron:
+    return Perceptron(hidden=hidden, max_iter=max_iter)

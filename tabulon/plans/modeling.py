@@ -249,7 +249,7 @@ def ensemble_submission(spark: SparkSession, root: str, out_dir: str | None = No
     train, test = engineered_sets(spark, root)
     data = with_stratified_folds(train, 5)
     members = eight_models()
-    members["knn"] = ExactKnn(k=3, grid_dims=(0, 1), cell=0.5)
+    members["knn"] = ExactKnn(k=3, grid_dims=(0, 1))
     val.compare_models(members, data, parallelism=PARALLELISM).write.mode("overwrite").parquet(
         f"{out}/model_comparison")
     model = SoftVote(vote_members(), parallelism=PARALLELISM).fit(train)
@@ -274,7 +274,8 @@ def _svm(gamma: float, C: float):
 
 
 def _mlp(hidden: int, learning_rate: float):
-    return clf.mlp(hidden=hidden, learning_rate=learning_rate)
+    """L-BFGS chooses its own steps, so models that differ in the initial rate only are equal."""
+    return clf.mlp(hidden=hidden, max_iter=5000)
 
 
 GRIDS = {

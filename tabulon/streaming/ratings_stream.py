@@ -16,8 +16,10 @@ A ``foreachBatch`` handler then maintains, per batch id b:
   ``day_raters/batch_id=<b>/month=<m>`` holds the (day, uid) pairs first seen in b, so a
   batch reads only the earlier pairs of the months it touches;
 * ``films/batch_id=<b>``: per film, the events and rating sum that b adds;
-* ``current/batch_id=<b>``: the current rating per (uid, mid) after b, merged from the
-  version of b - 1 and the events b touched.
+* ``current/batch_id=<b>``: per (uid, mid) that b touched, its best event in b and the number
+  of new ones; a reader merges the batches, so no batch rewrites the table.
+
+The event state is kept in RocksDB on the executors' disks, not in their heap.
 
 Exactly once. Every table is written under its batch id with ``overwrite`` and reads only
 tables of earlier batches; a batch that Spark replays after a failure or restart sees the
@@ -38,6 +40,8 @@ from tabulon.sources.tables import SCHEMAS, table_path, read_table
 
 EVENT_KEY = ["uid", "mid", "rating", "timestamp"]
 OUTPUTS = ("events", "daily", "films", "current")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _valid(df: DataFrame):
@@ -109,29 +113,20 @@ class RatingStreamHandler:
                 .write.mode("overwrite").parquet(self._path("films", batch_id))
 
         if "current" in self.outputs:
-            self._merge_current(spark, batch, new, batch_id)
+            self._write_current(batch, new, batch_id)
 
-    def _merge_current(self, spark: SparkSession, touched: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Upsert the batch into the current-ratings table keyed by (uid, mid).
+    def _write_current(self, touched: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """What the batch adds to the current ratings, keyed by (uid, mid).
 
         The winner is the greatest (timestamp, ingested_at, rating); that order is a max,
-        so merging the batch's best with the previous best gives the overall best.
-        n_events grows by the batch's events not seen before.
+        so the best of all batches' best is the overall best.
         """
         ranked = touched.select("uid", "mid", F.struct(
             "timestamp", F.col("last_ingested_at").alias("ingested_at"), "rating").alias("_rank"))
-        best = ranked.groupBy("uid", "mid").agg(F.max("_rank").alias("best_b"))
-        added = new.groupBy("uid", "mid").agg(F.count(F.lit(1)).alias("added"))
-        delta = best.join(added, ["uid", "mid"], "left")
-        previous = self._before(spark, "current", batch_id).where(F.col("batch_id") == batch_id - 1)
-        merged = previous.drop("batch_id").join(delta, ["uid", "mid"], "full").select(
-            "uid", "mid",
-            F.when(F.col("best").isNull(), F.col("best_b"))
-            .when(F.col("best_b").isNull(), F.col("best"))
-            .otherwise(F.greatest("best", "best_b")).alias("best"),
-            (F.coalesce("n_events", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("n_events"),
-        )
-        merged.write.mode("overwrite").parquet(self._path("current", batch_id))
+        best = ranked.groupBy("uid", "mid").agg(F.max("_rank").alias("best"))
+        added = new.groupBy("uid", "mid").agg(F.count(F.lit(1)).alias("n_events"))
+        best.join(added, ["uid", "mid"], "left").fillna(0, ["n_events"]) \
+            .write.mode("overwrite").parquet(self._path("current", batch_id))
 
     # ------------------------------------------------------------------ results
 
@@ -151,11 +146,10 @@ class RatingStreamHandler:
         return joined.select("mid", "title", "cou", (F.col("rating_sum") / F.col("cou")).alias("rating"))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        table = spark.read.parquet(self._path("current"))
-        last = table.agg(F.max("batch_id")).first()[0]
-        return table.where(F.col("batch_id") == last).select(
-            "uid", "mid", F.col("best.rating").alias("rating"),
-            F.col("best.timestamp").alias("timestamp"), "n_events")
+        merged = spark.read.parquet(self._path("current")).groupBy("uid", "mid").agg(
+            F.max("best").alias("best"), F.sum("n_events").alias("n_events"))
+        return merged.select("uid", "mid", F.col("best.rating").alias("rating"),
+                             F.col("best.timestamp").alias("timestamp"), "n_events")
 
 
 def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -191,9 +185,14 @@ def run_rating_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
               .agg(F.min("ingested_at").alias("first_ingested_at"),
                    F.max("ingested_at").alias("last_ingested_at"),
                    F.min("_time").alias("_first_seen"), F.max("_time").alias("_batch_time")))
-    query = (events.writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", f"{checkpoint}/events")
-             .trigger(availableNow=True).start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        query = (events.writeStream.outputMode("update").foreachBatch(handler)
+                 .option("checkpointLocation", f"{checkpoint}/events")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     quarantine.awaitTermination()
     return handler

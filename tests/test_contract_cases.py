@@ -7,6 +7,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import log_or_zero
+from tabulon.models.validation import compare_models
+from tabulon.plans import passengers
 from tabulon.plans.ratings import title_statistics
 from tabulon.sources.delivered import parse_passenger_lines, parse_ratings_lines
 from tabulon.streaming.ratings_stream import RatingStreamHandler
@@ -53,3 +55,47 @@ def test_batches_without_new_rater_days(spark, tmp_path):
     for i, rows in enumerate(batches):
         handler(spark.createDataFrame(rows, schema), i)
     assert [(r.n_ratings, r.n_raters, r.mean_rating) for r in handler.daily(spark).collect()] == [(2, 1, 3.0)]
+
+
+def test_a_batch_writes_only_the_pairs_it_touches(spark, tmp_path):
+    handler = RatingStreamHandler(str(tmp_path), ("current",))
+    handler._initialize(spark)
+    now = datetime.datetime(2003, 1, 1)
+    later = now + datetime.timedelta(hours=1)
+    schema = ("uid long, mid long, rating long, timestamp long, first_ingested_at timestamp, last_ingested_at timestamp,"
+              " _first_seen timestamp, _batch_time timestamp")
+    handler(spark.createDataFrame([(u, 5, 4, 100, now, now, now, now) for u in range(20)], schema), 0)
+    handler(spark.createDataFrame([(3, 5, 1, 200, later, later, later, later)], schema), 1)
+    assert spark.read.parquet(f"{tmp_path}/current/batch_id=1").count() == 1
+    rows = {r.uid: (r.rating, r.timestamp, r.n_events) for r in handler.current(spark).collect()}
+    assert len(rows) == 20 and rows[3] == (1, 200, 2) and rows[4] == (4, 100, 1)
+
+
+def test_own_outcome_never_enters_travel_party_features(spark, tmp_path):
+    # Three passengers made up for the test share a ticket; the third is not in the training table.
+    columns = "Pclass long, Name string, Sex string, Age double, SibSp long, Parch long, Ticket string, Fare double, Cabin string, Embarked string"
+    rest = (3, "Doe, Mr. J", "male", 30.0, 0, 0, "A1", 12.0, None, "S")
+    spark.createDataFrame([(1, 1, *rest), (1, 1, *rest), (2, 0, *rest)], f"PassengerId long, Survived long, {columns}") \
+        .write.parquet(f"{tmp_path}/passenger_train.parquet")
+    spark.createDataFrame([(3, *rest)], f"PassengerId long, {columns}").write.parquet(f"{tmp_path}/passenger_test.parquet")
+    rows = {r.PassengerId: r for r in passengers.travel_party_features(spark, str(tmp_path)).collect()}
+    assert {i: (r.party_size, r.fare_per_head, r.others_known, r.others_survived_share) for i, r in rows.items()} == {
+        1: (3, 4.0, 1, 0.0), 2: (3, 4.0, 1, 1.0), 3: (3, 4.0, 2, 0.5)}
+    drift = {(r.attribute, r.value): r for r in passengers.train_test_drift(spark, str(tmp_path)).collect()}
+    assert (drift["Sex", "male"].n_train, drift["Sex", "male"].n_test, drift["Sex", "male"].train_share) == (2, 1, 1.0)
+
+
+def test_compared_models_are_scored_by_fold(spark):
+    class Always:
+        def __init__(self, label):
+            self.label = label
+
+        def fit(self, data):
+            return self
+
+        def transform(self, data):
+            return data.withColumn("prediction", F.lit(self.label))
+
+    data = spark.createDataFrame([(0, 1.0), (0, 0.0), (0, 1.0), (0, 1.0), (1, 0.0), (1, 1.0)], "fold int, label double")
+    scores = {r.model: r.accuracy for r in compare_models({"one": Always(1.0), "zero": Always(0.0)}, data).collect()}
+    assert scores == {"one": (0.75 + 0.5) / 2, "zero": (0.25 + 0.5) / 2}

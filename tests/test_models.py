@@ -77,7 +77,7 @@ def _holdout(data):
     return split.where("is_fit").drop("is_fit"), split.where(~F.col("is_fit")).drop("is_fit")
 
 
-@pytest.mark.parametrize("family", ["logistic_l1", "rbf_svm", "mlp", "forest"])
+@pytest.mark.parametrize("family", ["logistic_l1", "rbf_svm", "mlp", "forest", "boosting"])
 def test_models_reach_the_accuracy_floor(spark, family):
     root = data_root("sf0.01")
     if family == "logistic_l1":
@@ -85,7 +85,8 @@ def test_models_reach_the_accuracy_floor(spark, family):
     else:
         data = modeling.engineered_sets(spark, root)[0]
         est = {"rbf_svm": RbfSvm(C=1.0, gamma=1 / 13), "mlp": clf.mlp(hidden=500),
-               "forest": clf.random_forest(n_trees=300)}[family]
+               "forest": clf.random_forest(n_trees=300),
+               "boosting": clf.gradient_boosting(n_rounds=20)}[family]
     fit, held = _holdout(data)
     _, acc = val.accuracy_of(est.fit(fit).transform(held))
     assert acc >= FLOOR, acc

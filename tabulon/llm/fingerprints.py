@@ -91,12 +91,14 @@ def edited_texts(docs: DataFrame, share: int = 4) -> DataFrame:
     nothing comes instead. Where rows share an id, the smallest text of the id is the next one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = texts.where("doc_id is not null")  # both joins below take it as it is, so one shuffle serves them
     tail = F.floor(F.char_length("text") / share)
     wanted = texts.groupBy("doc_id").agg(F.max(tail).alias("tail")).join(successors(docs), "doc_id")
-    heads = texts.join(wanted.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "tail"), "doc_id") \
+    heads = known.join(wanted.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "tail"), "doc_id") \
         .select(F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("left(text, tail)").alias("head"))
     heads = heads.groupBy("doc_id").agg(F.min("head").alias("head"), F.first("next_id").alias("next_id"))
-    return texts.join(heads, "doc_id", "left").select("doc_id", "text", "next_id", F.concat(
+    joined = known.join(heads, "doc_id", "left").unionByName(texts.where("doc_id is null"), allowMissingColumns=True)
+    return joined.select("doc_id", "text", "next_id", F.concat(
         F.expr(f"left(text, char_length(text) - floor(char_length(text) / {share}))"),
         F.expr(f"left(coalesce(head, ''), floor(char_length(text) / {share}))")).alias("edited"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import normalized_upper, split_tags, title_year
+from tabulon.operators.features import multi_hot
 from tabulon.operators.position import row_at, slice_by_key, slice_rows
 from tabulon.operators.relational import (
     filter_all,
@@ -288,6 +289,11 @@ def film_genre_sets(spark: SparkSession, root: str) -> DataFrame:
     return films.select("mid", split_tags("genres").alias("genre_set"))
 
 
+def film_genre_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each film with one 0/1 column per genre, in the order of their names."""
+    return multi_hot(read_table(spark, root, "films").select("mid", "title", "genres"), "genres").drop("genres")
+
+
 def _film_genres(films: DataFrame) -> DataFrame:
     return films.select("mid", F.explode(split_tags("genres")).alias("genre"))
 

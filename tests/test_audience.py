@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from tabulon.plans import audience
+from tabulon.plans import audience, ratings
 
 JANUARY, MARCH = 978307200, 983404800  # 2001-01-01 and 2001-03-01, UTC
 
@@ -50,3 +50,11 @@ def test_retention_by_first_month(spark, root):
 def test_film_ids_with_problems(spark, root):
     found = sorted(map(tuple, audience.film_id_check(spark, root).collect()), key=lambda r: r[0])
     assert found == [(10, "duplicate", 10, 3), (11, "duplicate", 10, 1), (99, "unknown", None, 1)]
+
+
+def test_films_by_genre(spark, tmp_path):
+    films = [(1, "A (1990)", "War|Drama|War"), (2, "B (1991)", ""), (3, "C (1992)", "Sci-Fi")]
+    spark.createDataFrame(films, "mid long, title string, genres string").write.parquet(f"{tmp_path}/films.parquet")
+    found = ratings.film_genre_table(spark, str(tmp_path))
+    assert found.columns == ["mid", "title", "Drama", "Sci-Fi", "War"]
+    assert rows(found) == [(1, "A (1990)", 1, 0, 1), (2, "B (1991)", 0, 0, 0), (3, "C (1992)", 0, 1, 0)]

@@ -37,8 +37,8 @@ MERGE_BITS = 6
 
 def window_runs(body: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: the anchor's hash, the row, and the first and
-    last window start within ``body``."""
-    found = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)]
+    last window start within ``body``. A row has the same runs wherever it lies in ``body``."""
+    found = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4)]
     for begin in range(0, len(body) - WINDOW + 1, block):
         part = body[begin:begin + block + WINDOW - 1]
         h, size, power = part.astype(np.uint64) + np.uint64(1), 1, _BASE
@@ -62,8 +62,10 @@ def window_runs(body: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) ->
         new[1:] = (at[1:] != at[:-1]) | (row[1:] != row[:-1]) | ~whole[:-1]
         first = np.flatnonzero(new & whole)
         ends = np.flatnonzero(np.append(new[1:] | ~whole[1:], True) & whole)
-        found.append((h[at[first]], row[first], start[first], start[ends]))
-    return tuple(map(np.concatenate, zip(*found)))
+        found.append((h[at[first]], begin + at[first], row[first], start[first], start[ends]))
+    anchor, place, row, first, last = map(np.concatenate, zip(*found))
+    head, tail = np.flatnonzero(np.diff(place, prepend=-1)), np.flatnonzero(np.diff(place, append=-1))
+    return anchor[head], row[head], first[head], last[tail]  # a run may go on in the next block
 
 
 def suffix_order(body: np.ndarray) -> np.ndarray:

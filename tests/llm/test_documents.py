@@ -84,6 +84,17 @@ def test_repeated_windows_match_brute_force(docs, monkeypatch, runs_per_shard):
         i: (*x[:3], x[3].hex().upper()) for i, x in expected.items()}
 
 
+def test_runs_do_not_depend_on_a_text_s_place():
+    text = np.frombuffer(BASE.encode(), np.uint8)
+    alone = suffix_dedup.window_runs(text, np.array([0, len(text)]))
+    for before in (1 << 20) - np.arange(0, len(text) + 50, 50):
+        body = np.concatenate([np.zeros(before, np.uint8), text])
+        anchor, row, first, last = suffix_dedup.window_runs(body, np.array([0, before, len(body)]))
+        own = row == 1
+        for found, expected in zip((anchor[own], first[own] - before, last[own] - before), (alone[0], *alone[2:])):
+            assert found.tolist() == expected.tolist()
+
+
 def test_suffix_array_is_sorted():
     body = np.frombuffer(b"abracadabra" * 30 + b"aaaaaa", np.uint8)
     order = suffix_dedup.suffix_order(body).tolist()

@@ -31,8 +31,6 @@ _SPAN = WINDOW - GRAM + 1
 _BASE = 0x9E3779B97F4A7C15
 #: Runs of one anchor in a shard; more are spread over several.
 RUNS_PER_SHARD = 4000
-#: Ranges in which the windows of spread anchors are merged, as a power of two.
-MERGE_BITS = 6
 
 
 def window_runs(body: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, ...]:
@@ -202,29 +200,31 @@ def _shared_runs(texts: DataFrame) -> DataFrame:
 
 def _sharded(runs: DataFrame) -> DataFrame:
     """Repeated windows of each shard, and the windows of spread anchors for merging."""
-    hot = runs.groupBy("anchor").count().where(F.col("count") > RUNS_PER_SHARD) \
-        .select("anchor", F.ceil(F.col("count") / RUNS_PER_SHARD).alias("parts"))
+    hot = staged(runs.groupBy("anchor").agg(F.count("*").alias("n_runs")).where(F.col("n_runs") > RUNS_PER_SHARD)
+                 .select("anchor", "n_runs", F.ceil(F.col("n_runs") / RUNS_PER_SHARD).alias("parts")), "spread")
+    # a range for merging holds about as many runs as a shard, whatever the size of the input
+    bits = repeats.fragment_bits(hot.agg(F.sum("n_runs")).first()[0] or 0, RUNS_PER_SHARD)
     shards = max(1, runs.count() // RUNS_PER_SHARD)
-    dealt = join_dimension(runs, hot, "anchor", how="left") \
+    dealt = join_dimension(runs, hot.select("anchor", "parts"), "anchor", how="left") \
         .withColumn("part", F.pmod(F.xxhash64("key", "start"), F.coalesce("parts", F.lit(1)))) \
         .withColumn("shard", F.pmod(F.xxhash64("anchor", "part"), F.lit(shards))) \
         .select("shard", "anchor", "key", "start", "body", F.col("parts").isNotNull().alias("spread"))
-    return dealt.groupBy("shard").applyInArrow(_one_shard, _FOUND)
+    return dealt.groupBy("shard").applyInArrow(lambda table: _one_shard(table, bits), _FOUND)
 
 
-def _one_shard(table: pa.Table) -> pa.Table:
-    """Sort whole anchors together, about two million bytes at a time."""
+def _one_shard(table: pa.Table, bits: int) -> pa.Table:
+    """Sort whole anchors together, about two million bytes at a time. ``bits`` name a range for merging."""
     table = table.sort_by("anchor").combine_chunks()
     anchor = table["anchor"].to_numpy()
     sizes = np.diff(text_bytes(table["body"].combine_chunks())[1])
     batch = np.cumsum(sizes) // (1 << 21)
     cut = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1])))
     cut = cut[np.append(True, np.diff(batch[cut]) > 0)]
-    parts = [_repeated_windows(table.slice(a, b - a)) for a, b in zip(cut, np.append(cut[1:], len(anchor)))]
+    parts = [_repeated_windows(table.slice(a, b - a), bits) for a, b in zip(cut, np.append(cut[1:], len(anchor)))]
     return pa.concat_tables(parts)
 
 
-def _repeated_windows(table: pa.Table) -> pa.Table:
+def _repeated_windows(table: pa.Table, bits: int) -> pa.Table:
     coded = table["body"].combine_chunks().dictionary_encode()  # equal runs are sorted once
     codes = coded.indices.to_numpy()
     holders = np.bincount(codes)
@@ -251,10 +251,10 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     spread = table["spread"].to_numpy(zero_copy_only=False)
     if not spread.any():
         return found
-    return pa.concat_tables([found, _for_merging(body, order, group, of, often, codes, holders, spread, keys, starts, offsets)])
+    return pa.concat_tables([found, _for_merging(body, order, group, of, often, codes, holders, spread, keys, starts, offsets, bits)])
 
 
-def _for_merging(body, order, group, of, often, codes, holders, spread, keys, starts, offsets) -> pa.Table:
+def _for_merging(body, order, group, of, often, codes, holders, spread, keys, starts, offsets, bits) -> pa.Table:
     """The distinct windows of spread anchors with one holder each, by range of their hashes. Those
     repeated in this shard are settled and only sent for the others' sake."""
     in_spread = np.zeros(len(holders), bool)
@@ -271,10 +271,10 @@ def _for_merging(body, order, group, of, often, codes, holders, spread, keys, st
     holder[codes] = np.arange(len(codes))
     row = holder[run]
     key, start = keys[row], (starts[row] + window - offsets[run]).astype(np.int32)
-    cuts = np.searchsorted(digest, np.arange(1, 2**MERGE_BITS, dtype=np.uint64) << np.uint64(64 - MERGE_BITS))
-    bounds = [0, *cuts.tolist(), len(digest)]
-    rows = [{"bucket": i, "digests": digest[a:b].tobytes(), "keys": key[a:b].tobytes(), "starts": start[a:b].tobytes(),
-             "known": many[a:b].tobytes()} for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+    bucket = (digest >> np.uint64(64 - bits)).astype(np.int64)
+    bounds = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(digest)]
+    rows = [{"bucket": bucket[a], "digests": digest[a:b].tobytes(), "keys": key[a:b].tobytes(), "starts": start[a:b].tobytes(),
+             "known": many[a:b].tobytes()} for a, b in zip(bounds, bounds[1:])]
     return pa.Table.from_pylist(rows, schema=_FOUND_ARROW)
 
 

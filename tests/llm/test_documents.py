@@ -95,6 +95,15 @@ def test_runs_do_not_depend_on_a_text_s_place():
             assert found.tolist() == expected.tolist()
 
 
+def test_merging_ranges_grow_with_the_runs(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "RUNS_PER_SHARD", 50)
+    rng = random.Random(8)
+    runs = [(7, i, 0, bytearray(rng.randbytes(220))) for i in range(10_000)]  # one anchor, different text
+    found = suffix_dedup._sharded(spark.createDataFrame(runs, suffix_dedup._RUNS)).where("bucket is not null")
+    windows = found.groupBy("bucket").agg((F.sum(F.length("digests")) / 8).alias("n")).collect()
+    assert sum(r.n for r in windows) == 21 * len(runs) and max(r.n for r in windows) < 2 * 21 * 50
+
+
 def test_suffix_array_is_sorted():
     body = np.frombuffer(b"abracadabra" * 30 + b"aaaaaa", np.uint8)
     order = suffix_dedup.suffix_order(body).tolist()

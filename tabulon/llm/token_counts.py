@@ -19,7 +19,10 @@ from tabulon.llm.text import distinct_words, slices
 
 class PieceCounter:
     """Counts the pieces of a word: the longest piece that starts it, then the longest
-    continuation of what is left, and so on. A word that pieces cannot cover is unknown."""
+    continuation of what is left, and so on. A word that pieces cannot cover is unknown.
+
+    An empty start is the mark of a word's beginning as a piece of its own: where no longer start
+    fits, it counts as one piece and continuations cover the whole word."""
 
     def __init__(self, starts: Iterable[str], continuations: Iterable[str]):
         #: Node 0 begins a word, node 1 goes on with it.
@@ -34,12 +37,13 @@ class PieceCounter:
                         to = self.next[node][c] = len(self.next)
                         self.next.append({})
                     node = to
-                if piece:
-                    ends.add(node)
+                ends.add(node)
         self.fail = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
+        if 0 in ends:
+            self.fail[0], self.popped[0] = 1, 1
         level = [0, 1]
-        while level:  # by depth: a link leads to a shorter text
+        while level:  # by depth: a link leads to a text that is no longer, and from a start to continuations
             below = []
             for node in level:
                 for c, child in self.next[node].items():

@@ -207,6 +207,18 @@ def test_longest_match_counts():
         assert counter.count(word) == n, word
 
 
+def test_words_that_start_with_the_bare_mark():
+    starts, rest = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counter, marked, rest = token_counts.PieceCounter(starts, rest), {"▁" + x for x in starts}, set(rest)
+    for word in ("2024", "7", "ñandú", "ça", "ßx", "water", "(a)", "x2024y", "日本"):
+        left, n, pieces = "▁" + word, 0, marked
+        while left and n >= 0:
+            size = next((k for k in range(len(left), 0, -1) if left[:k] in pieces), 0)
+            left, n, pieces = left[size:], n + 1 if size else -1, rest
+        assert counter.count(word) == n, word
+    assert counter.count("2024") == 5
+
+
 def test_languages_of_held_out_texts(spark):
     sets = {"xx": "abcdefg", "yy": "tuvwxyz"}  # invented languages by alphabet
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(sets[g], k=4)) for k in range(30)), g) for i in range(60) for g in sets]

@@ -135,7 +135,8 @@ def _candidates(texts: DataFrame, sets: DataFrame, similarity: int, width: int)
     chosen = staged(shared.join(classes, "set_id").where(f"100 * n_shared >= {similarity} * n")
                     .select("doc_id", F.col("set_id").alias("chosen_id")), "chosen")
     grams = staged(join_dimension(texts, chosen, "doc_id").mapInArrow(
-        lambda batches: _fragments(batches, width), "set_id bigint, n int, fragment int, grams array<bigint>"), "grams")
+        lambda batches: _fragments(batches, width), "set_id bigint, n int, fragment int, grams array<bigint>")
+                   .dropDuplicates(["set_id", "fragment"]), "grams")  # repeated rows bring their set again
     return grams, grams.select("set_id", "n").distinct()
 
 

@@ -66,6 +66,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert ids(found, "n_shingles", "component_id") == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_repeated_rows_link_like_single_ones(spark):
+    a, b, c = words(20, 50), words(21, 100), words(22, 50)
+    own = f"{a} {b}"
+    rows = [(1, own), (1, own), (2, edited(own, 100)), (3, f"{c} {b}")]  # similarities to the first: 0.93 and 0.49
+    rows += [(10 * k + i, f"{x} {i}") for k, x in ((1, a), (2, c)) for i in range(4)]  # make b's n-grams the rarest
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter((r.doc_id, r.component_id) for r in found.collect()) == Counter(
+        [(1, 1), (1, 1), (2, 1), (3, 3), *((10 * k + i, 10 * k) for k in (1, 2) for i in range(4))])
+
+
 @pytest.mark.parametrize("runs_per_shard", [4000, 2])
 def test_repeated_windows_match_brute_force(docs, monkeypatch, runs_per_shard):
     monkeypatch.setattr(suffix_dedup, "RUNS_PER_SHARD", runs_per_shard)

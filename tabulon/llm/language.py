@@ -78,11 +78,17 @@ def _whole(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.add.reduceat((points + np.uint64(11)) * powers[np.arange(len(points)) - np.repeat(at, lengths)], at)
 
 
-def train(docs: DataFrame, max_documents: int = 20_000, max_words: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, max_documents: int = 20_000, max_words: int = 20_000,
+          min_documents: int = 1_000) -> LanguageModel:
     """Count words on a bounded sample of about ``max_documents`` rows with ``text`` and ``lang``,
-    chosen by a hash of their ids, and keep each language's ``max_words`` most frequent."""
+    chosen by a hash of their ids, and keep each language's ``max_words`` most frequent.
+
+    A language of which the sample would have fewer than ``min_documents`` gets about that many,
+    or all it has, so that rare languages are learned from tables of any size."""
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = max_documents / max(1, known.count())
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    share = max_documents / max(1, sum(sizes.values()))
+    shares = docs.sparkSession.createDataFrame([(x, max(share, min_documents / n)) for x, n in sizes.items()], "lang string, share double")
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -95,7 +101,8 @@ def train(docs: DataFrame, max_documents: int = 20_000, max_words: int = 20_000)
                                               words.take(pa.array(pairs % (len(words) + 1))).cast(pa.string()), pa.array(n)],
                                              ["lang", "word", "n"])
 
-    counts = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003) \
+    counts = known.join(F.broadcast(shares), "lang") \
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003).select("doc_id", "text", "lang") \
         .mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     table = counts.withColumn("place", place).where(F.col("place") <= max_words).drop("place").toArrow()

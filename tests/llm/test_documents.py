@@ -240,6 +240,12 @@ def test_languages_of_held_out_texts(spark):
     assert ids(language.identify(odd, model), "lang_pred", "score") == {i: ("und", 0.0) for i in (1, 2, 3)}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "many words", "xx") for i in range(3000)] + [(5000 + i, "seldom seen", "zz") for i in range(3)]  # invented languages
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(table, max_documents=20).languages == ["xx", "zz"]
+
+
 def test_toxic_words_are_learned():
     rng = random.Random(1)
     texts, labels = [], []

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm import (chat, fingerprints, language, mixing, ngram_join, packing, quality_rules, suffix_dedup,
-                         token_counts, toxicity)
+                         token_counts, token_files, toxicity)
+from tabulon.session import work_dir
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +79,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix with weighted sources takes."""
     return mixing.mix_sources(documents(spark, root))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's token ids are in the corpus files, and their checksum, read from the files."""
+    path = f"{work_dir(spark, 'token-files')}/tokens"
+    token_files.write_tokens(documents(spark, root), path)
+    return token_files.read_tokens(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

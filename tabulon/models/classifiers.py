@@ -4,24 +4,20 @@ Every estimator reads a ``features`` vector column and a double ``label`` column
 adds ``prediction`` and ``probability``. Trees are always given an explicit depth: an
 unlimited tree is Spark's deepest (30). Penalties given as an inverse strength C over a
 sum of losses become Spark's per-row ``regParam = 1 / (C * n)``, with n counted per fit.
-Models that are sensitive to feature scale (SVM, perceptron) standardise inside their
-pipeline, so the scaling is learnt from the fitting rows only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,36 +77,12 @@ class PenalisedLogistic:
 
     C: float = 1.0
     tol: float = 1e-6
-    max_iter: int = 200
 
     def fit(self, df: DataFrame):
         n = df.count()
         return LogisticRegression(elasticNetParam=1.0, regParam=1.0 / (self.C * max(n, 1)),
-                                  standardization=False, tol=self.tol, maxIter=self.max_iter).fit(df)
+                                  standardization=False, tol=self.tol, maxIter=1_000_000).fit(df)  # ends by tol
 
 
 def logistic_l1(C: float = 1.0, tol: float = 1e-6) -> PenalisedLogistic:
     return PenalisedLogistic(C=C, tol=tol)
-
-
-@dataclass
-class Perceptron:
-    """One hidden layer (sigmoid units) and a softmax output, trained by L-BFGS on
-    standardised inputs until the loss improves by less than the share ``tol``, or for ``max_iter`` iterations."""
-
-    hidden: int = 500
-    max_iter: int = 100
-    tol: float = 1e-4
-    seed: int = SEED
-
-    def fit(self, df: DataFrame):
-        width = len(df.select("features").first()[0])
-        scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True)
-        net = MultilayerPerceptronClassifier(
-            layers=[width, self.hidden, 2], featuresCol="_scaled", maxIter=self.max_iter,
-            tol=self.tol, seed=self.seed)
-        return Pipeline(stages=[scaler, net]).fit(df)
-
-
-def mlp(hidden: int = 500, max_iter: int = 100) -> Perceptron:
-    return Perceptron(hidden=hidden, max_iter=max_iter)

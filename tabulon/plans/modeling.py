@@ -1,5 +1,5 @@
 """Model jobs on the passenger tables: single-model predictions, validation reports, the
-eight-model comparison, grid searches, soft-vote ensembles and prediction files.
+eight-model comparison, soft-vote ensembles and prediction files.
 
 Feature tables are built once per job with the recipes of ``tabulon.plans.passengers``
 and checkpointed to the shared checkpoint folder: every fit of a job reads the same
@@ -16,6 +16,7 @@ from tabulon.models import validation as val
 from tabulon.models.ensemble import SoftVote
 from tabulon.models.kernel import CalibratedSvm, RbfSvm
 from tabulon.models.knn import ExactKnn
+from tabulon.models.nets import Perceptron
 from tabulon.operators.folds import holdout_split, kfold, stratified_kfold
 from tabulon.plans.passengers import (
     BASIC_FEATURES,
@@ -31,12 +32,6 @@ from tabulon.session import ensure_checkpoint_dir, work_dir
 from tabulon.sources.files import write_predictions
 from tabulon.sources.tables import read_table
 
-# Grids searched by the tuning jobs, each parameter listed in the order it is searched.
-FOREST_GRID = {"max_features": [1, 3, 10], "min_leaf": [1, 3, 10], "n_trees": [100, 300, 500]}
-SVM_GRID = {"gamma": [0.001, 0.01, 0.1, 1.0], "C": [1.0, 10.0, 50.0, 100.0, 200.0, 300.0, 1000.0]}
-BOOSTING_GRID = {"n_rounds": [100, 300, 500], "learning_rate": [0.1, 0.05, 0.01], "max_depth": [4, 8],
-                 "min_leaf": [100, 150], "max_features": [0.3, 0.1]}
-MLP_GRID = {"hidden": [100, 200, 300, 400, 500], "learning_rate": [0.01, 0.001]}
 PARALLELISM = 8
 
 
@@ -91,7 +86,7 @@ def eight_models(parallel: bool = True) -> dict[str, object]:
         "gaussian_nb": clf.gaussian_nb(),
         "knn": ExactKnn(k=3),
         "rbf_svm": RbfSvm(C=1.0),
-        "mlp": clf.mlp(hidden=500),
+        "mlp": Perceptron(hidden=500),
         "logistic_l1": clf.logistic_l1(C=1.0),
         "random_forest": clf.random_forest(n_trees=10, max_features="sqrt"),
         "gradient_boosting": clf.gradient_boosting(n_rounds=100, learning_rate=0.1, max_depth=3),
@@ -104,7 +99,7 @@ def vote_members(n_features: int = len(ENGINEERED_FEATURES)) -> dict[str, object
         "gradient_boosting": clf.gradient_boosting(n_rounds=500, learning_rate=0.1, max_depth=3),
         "random_forest": clf.random_forest(n_trees=300, max_features="sqrt"),
         "calibrated_svm": CalibratedSvm(C=1.0, gamma=1.0 / n_features),
-        "mlp": clf.mlp(hidden=500),
+        "mlp": Perceptron(hidden=500),
     }
 
 
@@ -196,7 +191,7 @@ def calibrated_svm_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def mlp_predictions(spark: SparkSession, root: str) -> DataFrame:
     """One-hidden-layer perceptron of 500 units on the engineered features."""
     train, test = engineered_sets(spark, root)
-    return _predictions(clf.mlp(hidden=500).fit(train), test)
+    return _predictions(Perceptron(hidden=500).fit(train), test)
 
 
 def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -254,88 +249,3 @@ def ensemble_submission(spark: SparkSession, root: str, out_dir: str | None = No
         f"{out}/model_comparison")
     model = SoftVote(vote_members(), parallelism=PARALLELISM).fit(train)
     return write_predictions(_predictions(model, test, with_prob=False), f"{out}/submission")
-
-
-# ------------------------------------------------------------------- grid searches
-
-def _forest(max_features: int, min_leaf: int, n_trees: int):
-    return clf.random_forest(n_trees=n_trees, max_features=str(max_features), min_leaf=min_leaf,
-                             bootstrap=False)
-
-
-def _boosting(n_rounds: int, learning_rate: float, max_depth: int, min_leaf: int, max_features: float):
-    count = max(1, int(max_features * len(ENGINEERED_FEATURES)))
-    return clf.gradient_boosting(n_rounds=n_rounds, learning_rate=learning_rate, max_depth=max_depth,
-                                 min_leaf=min_leaf, max_features=str(count))
-
-
-def _svm(gamma: float, C: float):
-    return CalibratedSvm(C=C, gamma=gamma)
-
-
-def _mlp(hidden: int, learning_rate: float):
-    """L-BFGS chooses its own steps, so models that differ in the initial rate only are equal."""
-    return clf.mlp(hidden=hidden, max_iter=5000)
-
-
-GRIDS = {
-    "forest": (_forest, FOREST_GRID,
-               "max_features INT, min_leaf INT, n_trees INT, mean_accuracy DOUBLE, best BOOLEAN"),
-    "svm": (_svm, SVM_GRID, "gamma DOUBLE, C DOUBLE, mean_accuracy DOUBLE, best BOOLEAN"),
-    "boosting": (_boosting, BOOSTING_GRID,
-                 "n_rounds INT, learning_rate DOUBLE, max_depth INT, min_leaf INT, max_features DOUBLE, "
-                 "mean_accuracy DOUBLE, best BOOLEAN"),
-    "mlp": (_mlp, MLP_GRID, "hidden INT, learning_rate DOUBLE, mean_accuracy DOUBLE, best BOOLEAN"),
-}
-
-
-def run_grid(spark: SparkSession, train: DataFrame, family: str, k: int = 10,
-             grid: dict | None = None):
-    """(candidates table, refitted best model) of one family on ten stratified folds."""
-    build, default_grid, schema = GRIDS[family]
-    data = with_stratified_folds(train, k)
-    rows, model, _ = val.grid_search(build, grid or default_grid, data, parallelism=PARALLELISM)
-    return spark.createDataFrame(rows, schema), model
-
-
-def forest_grid_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Forest grid by ten-fold stratified accuracy; the refitted best model is saved."""
-    out = out_dir or work_dir(spark, "forest-grid")
-    table, model = run_grid(spark, engineered_sets(spark, root)[0], "forest")
-    model.write().overwrite().save(f"{out}/best_forest")
-    return table
-
-
-def svm_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated RBF SVM grid by ten-fold stratified accuracy."""
-    return run_grid(spark, engineered_sets(spark, root)[0], "svm")[0]
-
-
-def boosting_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosting grid by ten-fold stratified accuracy."""
-    return run_grid(spark, engineered_sets(spark, root)[0], "boosting")[0]
-
-
-def mlp_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Perceptron grid by ten-fold stratified accuracy."""
-    return run_grid(spark, engineered_sets(spark, root)[0], "mlp")[0]
-
-
-def tuned_ensemble_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Search the four grids, soft-vote the four refitted winners and write the predictions."""
-    out = out_dir or work_dir(spark, "tuned-ensemble")
-    train, test = engineered_sets(spark, root)
-    winners = {}
-    for family in GRIDS:
-        table, model = run_grid(spark, train, family)
-        table.write.mode("overwrite").parquet(f"{out}/grid_{family}")
-        winners[family] = model
-    from tabulon.models.ensemble import SoftVoteModel
-
-    ensemble = SoftVoteModel(winners)
-    for family, model in winners.items():
-        if hasattr(model, "save"):
-            model.save(spark, f"{out}/ensemble/{family}")
-        else:
-            model.write().overwrite().save(f"{out}/ensemble/{family}")
-    return write_predictions(_predictions(ensemble, test, with_prob=False), f"{out}/submission")

@@ -12,6 +12,7 @@ from tabulon.models import classifiers as clf
 from tabulon.models import validation as val
 from tabulon.models.ensemble import SoftVoteModel
 from tabulon.models.kernel import CalibratedSvm, RbfSvm
+from tabulon.models.nets import Perceptron
 from tabulon.operators.folds import holdout_split
 from tabulon.plans import modeling, passengers, reference_sql
 from tests.conftest import assert_same_rows, data_root, duck_for
@@ -84,7 +85,7 @@ def test_models_reach_the_accuracy_floor(spark, family):
         data, est = modeling.basic_train_set(spark, root), clf.logistic_l1(C=1.0)
     else:
         data = modeling.engineered_sets(spark, root)[0]
-        est = {"rbf_svm": RbfSvm(C=1.0, gamma=1 / 13), "mlp": clf.mlp(hidden=500),
+        est = {"rbf_svm": RbfSvm(C=1.0, gamma=1 / 13), "mlp": Perceptron(hidden=500),
                "forest": clf.random_forest(n_trees=300),
                "boosting": clf.gradient_boosting(n_rounds=20)}[family]
     fit, held = _holdout(data)
@@ -108,30 +109,6 @@ def test_calibrated_probabilities_beat_the_base_rate(spark):
     assert all(a.p <= b.p + 1e-12 for a, b in zip(ordered, ordered[1:]))
 
 
-def test_grid_search_marks_the_first_best(spark):
-    root = data_root("sf0.01")
-    data = modeling.with_stratified_folds(modeling.basic_train_set(spark, root), 3)
-
-    def tree(depth: int, seed: int):
-        return clf.DecisionTreeClassifier(maxDepth=depth, seed=seed)
-
-    rows, model, best = val.grid_search(tree, {"depth": [1, 4], "seed": [1, 2]}, data, parallelism=4)
-    assert [(r[0], r[1]) for r in rows] == [(1, 1), (1, 2), (4, 1), (4, 2)]
-    assert sum(r[3] for r in rows) == 1
-    top = max(r[2] for r in rows)
-    first = next(i for i, r in enumerate(rows) if r[2] == top)
-    assert rows[first][3] and best == {"depth": rows[first][0], "seed": rows[first][1]}
-    assert model.getOrDefault("maxDepth") == best["depth"]
-
-
-def test_full_grids_are_the_listed_products():
-    sizes = {name: len(val.expand_grid(grid)) for name, (_, grid, _) in modeling.GRIDS.items()}
-    assert sizes == {"forest": 27, "svm": 28, "boosting": 72, "mlp": 10}
-    first = val.expand_grid(modeling.FOREST_GRID)[:2]
-    assert first == [{"max_features": 1, "min_leaf": 1, "n_trees": 100},
-                     {"max_features": 1, "min_leaf": 1, "n_trees": 300}]
-
-
 def test_tree_submission_writes_the_prediction_file(spark):
     import glob
     import os

@@ -82,11 +82,12 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, width: int = 5) -> Da
     Documents link when their sets of ``width``-word n-grams (A-Z in lower case) have a Jaccard
     similarity of at least ``similarity`` percent; ``component_id`` is the smallest id that links
     lead to. Null texts and texts without words have no n-grams and link with nothing. Equal sets
-    always link, and repeated rows are repeated in the result.
+    always link, and repeated rows are repeated in the result. Rows without an id link like others but
+    name no component: one of such rows only has none.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "text")
     sets = staged(texts.mapInArrow(lambda batches: _sets(batches, width),
-                                   "doc_id bigint, set_id bigint, n_shingles bigint"), "sets")
+                                   "doc_id bigint, key bigint, set_id bigint, n_shingles bigint"), "sets")
     grams, sizes = _candidates(texts, sets, similarity, width)
     stars = _stars(grams, sizes, similarity)
     links = _compared(stars, grams, sizes, similarity)
@@ -111,8 +112,8 @@ def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
 def _sets(batches, width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         _, counts, whole = shingles(batch.column("text"), width)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(whole, mask=counts == 0), pa.array(counts)],
-                                         ["doc_id", "set_id", "n_shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(whole, mask=counts == 0), pa.array(counts)],
+                                         ["doc_id", "key", "set_id", "n_shingles"])
 
 
 def _packed(batches, width: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -131,10 +132,10 @@ def _candidates(texts: DataFrame, sets: DataFrame, similarity: int, width: int)
     packed = texts.mapInArrow(lambda batches: _packed(batches, width, bits), repeats.PACKED)
     shared = repeats.repeated(packed, by_owner=True).groupBy("owner", "block").agg(F.sum("n_repeated").alias("n")) \
         .groupBy("owner").agg(F.max("n").alias("n_shared")).withColumnRenamed("owner", "set_id")
-    classes = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    classes = sets.groupBy("set_id").agg(F.min("key").alias("key"), F.max("n_shingles").alias("n"))
     chosen = staged(shared.join(classes, "set_id").where(f"100 * n_shared >= {similarity} * n")
-                    .select("doc_id", F.col("set_id").alias("chosen_id")), "chosen")
-    grams = staged(join_dimension(texts, chosen, "doc_id").mapInArrow(
+                    .select("key", F.col("set_id").alias("chosen_id")), "chosen")
+    grams = staged(join_dimension(texts, chosen, "key").mapInArrow(
         lambda batches: _fragments(batches, width), "set_id bigint, n int, fragment int, grams array<bigint>")
                    .dropDuplicates(["set_id", "fragment"]), "grams")  # repeated rows bring their set again
     return grams, grams.select("set_id", "n").distinct()

@@ -20,9 +20,10 @@ from pyspark.sql.window import Window
 
 from tabulon.llm.storage import staged
 from tabulon.llm.text import slices, text_bytes
+from tabulon.operators.relational import join_dimension
 
-#: Partitions in which pieces of one length are ranked.
-RANK_PARTS = 64
+#: Partitions in which pieces of one length are ranked: so many at least, and one for so many pieces.
+RANK_PARTS, PIECES_PER_PART = 64, 100_000
 
 
 class Encoder:
@@ -30,7 +31,8 @@ class Encoder:
 
     Texts are cut before the space of each word, where the tokenizer cuts too, and each distinct
     cut is encoded once. Cuts of common letters go through ``tiktoken`` with the same vocabulary,
-    which gives the same ids faster; all others go through the tokenizer itself.
+    which gives the same ids faster; all others go through the tokenizer itself, and so do those
+    with special tokens.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,7 +42,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
@@ -70,7 +71,9 @@ class Encoder:
         """Number of ids of each distinct cut, and all ids. Joined cuts that start with a space are
         tokenized as they are alone; the widths of the tokens tell where each ends."""
         body, offsets = text_bytes(cuts)
-        wide = np.add.reduceat(body >= 0xC9, offsets[:-1]) > 0 if len(cuts) else np.zeros(0, bool)  # from U+0240
+        odd = body >= 0xC9  # from U+0240
+        odd[:-1] |= (body[:-1] == ord("<")) & (body[1:] == ord("|"))
+        wide = np.add.reduceat(odd, offsets[:-1], dtype=np.int64) > 0 if len(cuts) else np.zeros(0, bool)
         joined = ~wide & (body[offsets[:-1]] == 32)
         joined[joined] = np.diff(offsets)[joined] > 1
         order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
@@ -209,35 +212,35 @@ def cutting_patterns(demand: np.ndarray, capacity: int, slack: float = 1e-3) ->
 def pack(pieces: DataFrame, capacity: int = 1024, unit: int = 8) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``capacity``); all its columns stay.
-    Sequences hold at most ``capacity`` and have no gaps. Lengths count in steps of ``unit``, so
-    that the histogram has ``capacity / unit`` entries whatever the size of the table. An empty
-    table gives an empty result, and repeated rows are pieces of their own.
+    ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``capacity``); all its columns stay, but for
+    others of the two new names. Sequences hold at most ``capacity`` and have no gaps. Lengths count in
+    steps of ``unit``, so that the histogram has ``capacity / unit`` entries whatever the size of the
+    table. An empty table gives an empty result, and repeated rows are pieces of their own.
     """
-    pieces = staged(pieces.withColumn("size", F.ceil(F.col("length") / unit).cast("int"))
-                    .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS))), "pieces")
-    counts = pieces.groupBy("size", "part").count().collect()  # at most capacity / unit * RANK_PARTS rows
-    table = np.zeros((capacity // unit, RANK_PARTS), np.int64)
-    for row in counts:
-        table[row["size"] - 1, row["part"]] = row["count"]
-    before = np.cumsum(table, 1) - table
-    places, sequence = [], 0
-    taken = np.zeros(len(table), np.int64)
-    for pattern, times in cutting_patterns(table.sum(1), capacity // unit):
+    kept = [F.col(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = staged(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct(*kept).alias("row")), "pieces")
+    parts = max(RANK_PARTS, pieces.count() // PIECES_PER_PART)
+    light = pieces.select("piece", F.col("row.length").alias("length"), F.ceil(F.col("row.length") / unit).cast("int").alias("size"),
+                          F.pmod(F.xxhash64("row.doc_id", "row.start"), F.lit(parts)).alias("part"))
+    counts = staged(light.groupBy("size", "part").count(), "counts")
+    demand = np.zeros(capacity // unit, np.int64)
+    for row in counts.groupBy("size").agg(F.sum("count").alias("n")).collect():
+        demand[row["size"] - 1] = row["n"]
+    places, sequence, taken = [], 0, np.zeros(len(demand), np.int64)
+    for pattern, times in cutting_patterns(demand, capacity // unit):
         for k in np.flatnonzero(pattern).tolist():
             each = int(pattern[k])
             places.append((k + 1, int(taken[k]), int(taken[k]) + each * times, each, sequence))
             taken[k] += each * times
         sequence += times
-    spark = pieces.sparkSession
-    firsts = spark.createDataFrame([(r["size"], r["part"], int(before[r["size"] - 1, r["part"]])) for r in counts],
-                                   "size int, part bigint, before bigint")
-    places = spark.createDataFrame(places, "size int, from_rank bigint, to_rank bigint, each int, first_sequence bigint")
-    rank = F.row_number().over(Window.partitionBy("size", "part").orderBy("doc_id", "start")) - 1
-    ranked = pieces.withColumn("rank", rank).join(F.broadcast(firsts), ["size", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    places = pieces.sparkSession.createDataFrame(places, "size int, from_rank bigint, to_rank bigint, each int, first_sequence bigint")
+    before = F.sum("count").over(Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
+    rank = F.row_number().over(Window.partitionBy("size", "part").orderBy("piece")) - 1
+    ranked = join_dimension(light.withColumn("rank", rank), counts.select("size", "part", before.alias("before")), ["size", "part"]) \
+        .withColumn("rank", F.col("rank") + F.col("before"))
     placed = ranked.join(F.broadcast(places), "size").where("rank >= from_rank and rank < to_rank") \
         .withColumn("sequence_id", F.expr("first_sequence + (rank - from_rank) div each"))
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank")
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece")
     offset = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
-    extra = ["size", "part", "rank", "before", "from_rank", "to_rank", "each", "first_sequence"]
-    return placed.withColumn("offset", offset).drop(*extra)
+    # only here do the rows themselves move
+    return pieces.join(placed.select("piece", "sequence_id", offset.alias("offset")), "piece").select("row.*", "sequence_id", "offset")

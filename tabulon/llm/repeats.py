@@ -66,7 +66,7 @@ def pack(keys: np.ndarray, holders: np.ndarray, owners: np.ndarray, marks: np.nd
     settled = order[~single]
     if len(settled):  # known already: no keys, and any fragment will do
         settled = settled[np.argsort(holders[settled], kind="stable")]
-        rows.append(_row(int(keys[0] % np.uint64(2**bits)), block, settled, holders, owners, marks, None, lone[:0]))
+        rows.append(_row(block % 2**bits, block, settled, holders, owners, marks, None, lone[:0]))
     yield pa.RecordBatch.from_pylist(rows, schema=_PACKED_ARROW)
 
 

@@ -29,14 +29,19 @@ WINDOW = 200
 GRAM = 64
 _SPAN = WINDOW - GRAM + 1
 _BASE = 0x9E3779B97F4A7C15
+#: Windows in a run.
+LONGEST_RUN = 4096
 #: Runs of one anchor in a shard; more are spread over several.
 RUNS_PER_SHARD = 4000
 
 
 def window_runs(body: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: the anchor's hash, the row, and the first and
-    last window start within ``body``. A row has the same runs wherever it lies in ``body``."""
-    found = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4)]
+    """Runs of neighbouring windows with equal anchors: the anchor's hash, the row, the first and last
+    window start within ``body``, and whether the anchor recurs in the run, as in a line of dashes.
+
+    A run has ``LONGEST_RUN`` windows at most. A row has the same runs wherever it lies in ``body``.
+    """
+    found = [(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 5)]
     for begin in range(0, len(body) - WINDOW + 1, block):
         part = body[begin:begin + block + WINDOW - 1]
         h, size, power = part.astype(np.uint64) + np.uint64(1), 1, _BASE
@@ -57,13 +62,20 @@ def window_runs(body: np.ndarray, offsets: np.ndarray, block: int = 1 << 20) ->
         row = np.searchsorted(offsets, start, "right") - 1
         whole = start + WINDOW <= offsets[row + 1]
         new = np.ones(n, bool)
-        new[1:] = (at[1:] != at[:-1]) | (row[1:] != row[:-1]) | ~whole[:-1]
+        new[1:] = (h[at[1:]] != h[at[:-1]]) | (row[1:] != row[:-1]) | ~whole[:-1]
         first = np.flatnonzero(new & whole)
         ends = np.flatnonzero(np.append(new[1:] | ~whole[1:], True) & whole)
-        found.append((h[at[first]], begin + at[first], row[first], start[first], start[ends]))
-    anchor, place, row, first, last = map(np.concatenate, zip(*found))
-    head, tail = np.flatnonzero(np.diff(place, prepend=-1)), np.flatnonzero(np.diff(place, append=-1))
-    return anchor[head], row[head], first[head], last[tail]  # a run may go on in the next block
+        found.append((h[at[first]], row[first], start[first], start[ends], begin + at[first], begin + at[ends]))
+    anchor, row, first, last, from_, to = map(np.concatenate, zip(*found))
+    if not len(anchor):
+        return anchor, row, first, last, np.zeros(0, bool)
+    # a run may go on in the next block
+    head = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (first[1:] != last[:-1] + 1)))
+    tail = np.append(head[1:], len(anchor)) - 1
+    pieces = (last[tail] - first[head]) // LONGEST_RUN + 1
+    of = np.repeat(np.arange(len(head)), pieces)
+    begin = first[head][of] + LONGEST_RUN * (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return anchor[head][of], row[head][of], begin, np.minimum(begin + LONGEST_RUN - 1, last[tail][of]), (from_[head] != to[tail])[of]
 
 
 def suffix_order(body: np.ndarray) -> np.ndarray:
@@ -155,9 +167,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of ``WINDOW`` bytes around it also starts anywhere else, in the same
     document or another, overlaps included. Strings are judged on the input, never across
-    documents. Null and empty texts have no bytes; a repeated row is a copy like any other.
+    documents. Null and empty texts have no bytes; a repeated row is a copy like any other, and rows may
+    share an id.
     """
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "text")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     runs = staged(_shared_runs(texts), "runs")
     found = staged(_sharded(runs), "found")
     windows = found.where("first is not null").select("key", "first", "last").union(_merged(found))
@@ -173,8 +186,10 @@ def _shared_runs(texts: DataFrame) -> DataFrame:
     def packed(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             body, offsets = text_bytes(batch.column("text"))
-            anchor, row, _, _ = window_runs(body, offsets)
+            anchor, row, _, _, recurs = window_runs(body, offsets)
             place = np.arange(len(row)) - np.searchsorted(row, row)
+            twice = np.repeat(np.arange(len(row)), 1 + recurs)  # a run that repeats itself needs no other
+            anchor, row, place = anchor[twice], row[twice], place[twice]
             yield from repeats.pack(anchor, row, batch.column("key").to_numpy(), place, bits)
 
     shared = repeats.repeated(texts.select("key", "text").mapInArrow(packed, repeats.PACKED), by_owner=False)
@@ -183,7 +198,7 @@ def _shared_runs(texts: DataFrame) -> DataFrame:
     def runs(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             body, offsets = text_bytes(batch.column("text"))
-            anchor, row, first, last = window_runs(body, offsets)
+            anchor, row, first, last, _ = window_runs(body, offsets)
             edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
             chosen = np.zeros(len(row), bool)
             for i, marks in enumerate(batch.column("marks").to_pylist()):

@@ -89,30 +89,62 @@ def unpacked(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of a tokenizer that drops white space, so that each distinct word is encoded once."""
+    """Ids of a tokenizer that drops white space, so that each distinct word is encoded once.
+
+    Words of ASCII and Latin-1 letters go through ``tiktoken`` with the same vocabulary, all in one
+    text, which gives the same ids at a third of the time; the others go through the tokenizer itself.
+    """
+
+    #: Parts of a lower-case word that the tokenizer keeps apart, and the mark for the end of each.
+    PARTS, END = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)", "\x01"
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.exact = Tokenizer.from_file(path)
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+        ranks = {bytes(byte[c] for c in token.removesuffix("</w>")) + self.END.encode() * token.endswith("</w>"): i
+                 for token, i in self.exact.get_vocab(with_added_tokens=False).items() if not token.startswith("<|")}
+        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.widths[list(ranks.values())] = list(map(len, ranks))
+        self.fast = tiktoken.Encoding("same", pat_str=f"[^{self.END}]*{self.END}", mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.ids, self.starts = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, and their number per word."""
+        body, offsets = text_bytes(words)
+        odd = (body <= 32) | (body == 0xC2) | (body >= 0xC4)
+        odd[:-1] |= (body[:-1] == ord("<")) & (body[1:] == ord("|"))  # perhaps a special token
+        rare = np.add.reduceat(odd, offsets[:-1], dtype=np.int64) > 0 if len(words) else np.zeros(0, bool)
+        common = pc.replace_substring_regex(pc.utf8_lower(words.filter(pa.array(~rare))), self.PARTS, rf"\1{self.END}")
+        ids = np.array(self.fast.encode_ordinary(text_bytes(common)[0].tobytes().decode()), np.uint32)
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.diff(text_bytes(common)[1]).cumsum()) + 1
+        counts = np.zeros(len(words), np.int64)
+        counts[~rare] = np.diff(ends, prepend=0)
+        others = [self.exact.encode(x, add_special_tokens=False).ids for x in words.filter(pa.array(rare)).to_pylist()]
+        counts[rare] = list(map(len, others))
+        of_rare, found = np.repeat(rare, counts), np.empty(int(counts.sum()), np.uint32)
+        found[~of_rare], found[of_rare] = ids, list(chain.from_iterable(others))
+        return found, counts
+
     def _of_words(self, words: pa.Array) -> np.ndarray:
         """Where each word's ids are; new words are encoded and remembered."""
         if len(self.known) > REMEMBERED:
             self._forget()
         at = pc.index_in(words, self.known)
         new = words.filter(pc.is_null(at))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids, counts = self._encode_words(new)
         at = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype(np.int64)
         at[at < 0] = len(self.known) + np.arange(len(new))
         self.known = pa.concat_arrays([self.known, new])
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+        self.ids = np.append(self.ids, ids)
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
         return at
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ misspellings of a word share most of its n-grams and so its score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,19 +123,24 @@ def log_odds(column: pa.Array, scores: np.ndarray, start: float) -> tuple[np.nda
     return start + total / np.maximum(counts, 1), counts
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 50_000) -> Classifier:
-    """Fit on four fifths of a bounded sample and calibrate on the rest: at most about ``per_class`` texts of each label, none longer than
-    ``max_chars``, chosen by a hash of their ids. Null labels and texts teach nothing."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id") \
-        .where(F.char_length("text") <= max_chars)
-    there = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("toxic") == 1, per_class / max(1, there.get(1, 0))).otherwise(per_class / max(1, there.get(0, 0)))
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("doc_id", "text", "toxic").toArrow()
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 50_000, total_chars: int = 30_000_000) -> Classifier:
+    """Fit on four fifths of a bounded sample and calibrate on the rest: about ``per_class`` texts of each
+    label and ``total_chars`` characters at most, no text longer than ``max_chars``, chosen by a hash of
+    their ids. Null labels, ids and texts teach nothing."""
+    size = F.char_length("text")
+    known = docs.select("doc_id", size.alias("chars")).where(size <= max_chars) \
+        .join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id")
+    there = {r.toxic: r for r in known.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("chars").alias("chars")).collect()}
+    share = {k: min(per_class / r.n, total_chars / max(1, r.chars)) for k, r in there.items()}
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * F.when(F.col("toxic") == 1, share.get(1, 0))
+                         .otherwise(share.get(0, 0))).select("doc_id", "toxic")
+    # the sample's few ids go to the texts, so that no text is shuffled
+    rows = docs.select("doc_id", "text").where(size <= max_chars).join(F.broadcast(chosen), "doc_id").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
     toxic, aside = rows["toxic"].to_numpy().astype(np.int64), np.arange(rows.num_rows) % 5 == 0
     return Classifier().fit(texts.filter(pa.array(~aside)), toxic[~aside]).calibrate(
-        texts.filter(pa.array(aside)), toxic[aside], there.get(1, 0) / max(1, sum(there.values())))
+        texts.filter(pa.array(aside)), toxic[aside], there[1].n / sum(r.n for r in there.values()) if 1 in there else 0.0)
 
 
 def toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -143,14 +148,33 @@ def toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     Whole texts count. A null text and one without words get the score of no evidence, at most 0.49.
     """
-    scores, start = classifier.subword_scores()
+    chance = _scorer(classifier)
 
     def score(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            odds, counts = log_odds(batch.column("text"), scores, start)
-            odds = np.where(counts > 0, odds, min(start, -0.04))
-            p = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+            p = chance(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p), pa.array((p >= 0.5).astype(np.int32))],
                                              ["doc_id", "score", "predicted"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double, predicted int")
+
+
+def without_toxic(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """The rows, with all their columns, whose text is not predicted to be toxic."""
+    chance = _scorer(classifier)
+
+    def clean(batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(chance(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def _scorer(classifier: Classifier) -> Callable[[pa.Array], np.ndarray]:
+    scores, start = classifier.subword_scores()
+
+    def chance(column: pa.Array) -> np.ndarray:
+        odds, counts = log_odds(column, scores, start)
+        return 1 / (1 + np.exp(-np.clip(np.where(counts > 0, odds, min(start, -0.04)), -50, 50)))
+
+    return chance

@@ -76,22 +76,60 @@ def test_repeated_rows_link_like_single_ones(spark):
         [(1, 1), (1, 1), (2, 1), (3, 3), *((10 * k + i, 10 * k) for k in (1, 2) for i in range(4))])
 
 
-@pytest.mark.parametrize("runs_per_shard", [4000, 2])
-def test_repeated_windows_match_brute_force(docs, monkeypatch, runs_per_shard):
-    monkeypatch.setattr(suffix_dedup, "RUNS_PER_SHARD", runs_per_shard)
-    bodies = [(x or "").encode() for x in [*TEXTS, TEXTS[6], "no id here"]]
-    often = Counter(b[i:i + 200] for b in bodies for i in range(len(b) - 199))
-    expected = {}
-    for i, b in enumerate(bodies[:len(TEXTS)]):
+def without_repeated_windows(bodies: list[bytes]) -> list[tuple]:
+    often, found = Counter(b[i:i + 200] for b in bodies for i in range(len(b) - 199)), []
+    for b in bodies:
         gone = [False] * len(b)
         for k in range(len(b) - 199):
             if often[b[k:k + 200]] > 1:
                 gone[k:k + 200] = [True] * 200
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
-        expected[10 * i] = (len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g))
+        found.append((len(b), sum(gone), spans, bytes(c for c, g in zip(b, gone) if not g)))
+    return found
+
+
+def test_links_that_no_hub_has(spark, monkeypatch):
+    """Two documents are alike, but a third, unlike both, is the hub of all rare n-grams that they share."""
+    shared, one, two = words(40, 12), words(41, 40), words(42, 40)
+    start = " ".join(one.split()[:4])
+    texts = {0: f"{shared} {start} {two}", 1: f"{shared} {one}", 2: f"{shared} {edited(one, 39)}", 3: f"{start} {' '.join(two.split()[:4])}"}
+    texts |= {10 + i: f"{x} {words(60 + i, 15)}" for i, x in enumerate([one] * 3 + [two] * 3)}  # so that the shared n-grams are the rarest
+    docs = spark.createDataFrame([*texts.items(), (None, texts[2])], "doc_id long, text string").repartition(3)
+
+    def component():
+        found = ngram_join.near_duplicates(docs).collect()
+        return {r.doc_id: r.component_id for r in found}
+
+    assert component() == {i: i for i in texts} | {2: 1, None: 1}
+    monkeypatch.setattr(ngram_join, "_between_components", lambda *_: spark.createDataFrame([], "a long, b long"))
+    assert component()[2] == 2  # only members' comparison in blocks finds the link
+
+
+@pytest.mark.parametrize("runs_per_shard", [4000, 2])
+def test_repeated_windows_match_brute_force(docs, monkeypatch, runs_per_shard):
+    monkeypatch.setattr(suffix_dedup, "RUNS_PER_SHARD", runs_per_shard)
+    expected = without_repeated_windows([(x or "").encode() for x in [*TEXTS, TEXTS[6], "no id here"]])
     found = suffix_dedup.without_repeats(docs)
     assert ids(found.withColumn("kept", F.hex("kept")), "n_bytes", "n_removed", "n_spans", "kept") == {
-        i: (*x[:3], x[3].hex().upper()) for i, x in expected.items()}
+        10 * i: (*x[:3], x[3].hex().upper()) for i, x in enumerate(expected[:len(TEXTS)])}
+
+
+@pytest.mark.parametrize("longest", [4096, 100])
+def test_texts_that_repeat_themselves(spark, monkeypatch, longest):
+    monkeypatch.setattr(suffix_dedup, "LONGEST_RUN", longest)
+    texts = ["-" * 900, "-" * 250 + words(30, 60), "=" * 200, "=" * 201 + "x", "ab" * 300, "ba" * 100, "abcdefg" * 60, words(31, 60) + "+-" * 110,
+             words(32, 50), f"{words(33, 50)} {words(32, 50)}"]
+    rows = spark.createDataFrame([(i // 2, x) for i, x in enumerate(texts)], "doc_id long, text string").repartition(3)  # ids occur twice
+    found = suffix_dedup.without_repeats(rows).collect()
+    expected = without_repeated_windows([x.encode() for x in texts])
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == Counter(
+        (i // 2, *x) for i, x in enumerate(expected))
+
+
+def test_runs_of_repetitive_texts_stay_short():
+    body = np.full(1 << 21, ord("-"), np.uint8)
+    *_, first, last, recurs = suffix_dedup.window_runs(body, np.array([0, len(body)]))
+    assert recurs.all() and (last - first + suffix_dedup.WINDOW).sum() < 1.1 * len(body)
 
 
 def test_runs_do_not_depend_on_a_text_s_place():
@@ -99,9 +137,9 @@ def test_runs_do_not_depend_on_a_text_s_place():
     alone = suffix_dedup.window_runs(text, np.array([0, len(text)]))
     for before in (1 << 20) - np.arange(0, len(text) + 50, 50):
         body = np.concatenate([np.zeros(before, np.uint8), text])
-        anchor, row, first, last = suffix_dedup.window_runs(body, np.array([0, before, len(body)]))
+        anchor, row, first, last, recurs = suffix_dedup.window_runs(body, np.array([0, before, len(body)]))
         own = row == 1
-        for found, expected in zip((anchor[own], first[own] - before, last[own] - before), (alone[0], *alone[2:])):
+        for found, expected in zip((anchor[own], first[own] - before, last[own] - before), (alone[0], *alone[2:4])):
             assert found.tolist() == expected.tolist()
 
 
@@ -137,6 +175,22 @@ def test_packing_keeps_every_id_once(docs):
     assert max(filled.values()) <= 128
 
 
+def test_special_tokens_in_texts_have_their_own_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["<|endoftext|>", "a<|endoftext|>  b", "x \n<|endoftext|>y <|end <|endoftext|>", "plain words", "<| endoftext |>"]
+    ids, counts = packing.Encoder(path).encode(pa.array(texts))
+    exact = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == exact and exact[0] == [50256]
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, 0, 5, "a", "b", "c", 9)], "doc_id long, start long, length long, size string, part string, rank string, offset int")
+    found = packing.pack(rows).first()
+    assert (found["size"], found["part"], found["rank"], found["offset"], found["sequence_id"]) == ("a", "b", "c", 0, 0)
+
+
 def test_cutting_patterns_meet_the_demand():
     demand = np.random.default_rng(0).integers(0, 50, 32)
     demand[12:] = 0  # lengths that leave no sequence half empty

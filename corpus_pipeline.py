@@ -14,43 +14,58 @@ from tabulon.llm import mixing, ngram_join, packing, suffix_dedup, toxicity
 from tabulon.llm.storage import staged
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows as ``row`` with a number ``doc_id`` of their own, and their text and source. Documents
+    are told apart by these numbers, so that they may lack an id or share one."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "source", F.struct("*").alias("row")), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that a classifier trained on the labelled ones does not find toxic."""
-    model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    toxic = toxicity.toxicity(docs, model).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that a classifier trained on the labelled ones does not find toxic.
+
+    Texts alone decide: equal texts stay or go together, null and empty ones stay.
+    """
+    return toxicity.without_toxic(docs, toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the first as the table stores them.
+
+    Of a repeated row one stays. Texts without words are no duplicates of each other and all stay.
+    """
+    docs = numbered(docs)
+    others = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those that are nothing else go.
 
     A character that loses some of its bytes goes as a whole, and so do replacement characters of
-    documents that are cut.
+    documents that are cut. Null and empty texts stay; ``n_chars`` follows the text.
     """
-    cut = suffix_dedup.without_repeats(docs).where("n_removed > 0") \
-        .select(F.col("doc_id").alias("cut_id"), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "").alias("kept"))
-    joined = docs.join(cut.dropDuplicates(["cut_id"]), F.col("doc_id") == F.col("cut_id"), "left")
-    text = F.coalesce("kept", "text")
-    changed = {"text": text} | ({"n_chars": F.char_length(text).cast("bigint")} if "n_chars" in docs.columns else {})
-    return joined.where("kept is null or kept <> ''").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    docs = numbered(docs)
+    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    cut = suffix_dedup.without_repeats(docs).where("n_removed > 0").select("doc_id", left.alias("left"))
+    text = F.coalesce("left", "row.text")
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.schema["row"].dataType.names:
+        row = F.when(F.col("left").isNull(), F.col("row")).otherwise(row.withField("n_chars", F.char_length(text).cast("bigint")))
+    return docs.join(cut, "doc_id", "left").where("left is null or left <> ''").select(row.alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the weighted mix of sources takes it."""
-    taken = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("taken_id")) \
-        .agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
-    return docs.join(taken, F.col("doc_id") == F.col("taken_id")) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    """Each document as often as the weighted mix of sources takes it.
+
+    Documents without a source are a source of their own; those without words are not taken.
+    """
+    docs = numbered(docs)
+    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.expr("cast(taken div size as int)").alias("times"))
+    return docs.join(taken, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents as pieces of token sequences, with their ids."""
+    """All documents as pieces of token sequences, with their ids; a null or empty text is its end id."""
     return packing.pack(packing.token_pieces(docs))
 
 

@@ -318,7 +318,7 @@ def _cut(batches) -> Iterator[pa.RecordBatch]:
         spans = lists.flatten()
         row = np.repeat(np.arange(batch.num_rows), counts)
         change = np.zeros(len(body) + 1, np.int32)
-        begin, end = offsets[row] + spans.field(0).to_numpy(), offsets[row] + spans.field(1).to_numpy() + WINDOW
+        begin, end = (np.minimum(offsets[row] + spans.field(i).to_numpy() + i * WINDOW, offsets[row + 1]) for i in (0, 1))
         np.add.at(change, begin, 1)
         np.add.at(change, end, -1)
         gone = np.cumsum(change[:-1]) > 0

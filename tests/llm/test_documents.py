@@ -90,10 +90,12 @@ def without_repeated_windows(bodies: list[bytes]) -> list[tuple]:
 
 def test_links_that_no_hub_has(spark, monkeypatch):
     """Two documents are alike, but a third, unlike both, is the hub of all rare n-grams that they share."""
-    shared, one, two = words(40, 12), words(41, 40), words(42, 40)
-    start = " ".join(one.split()[:4])
-    texts = {0: f"{shared} {start} {two}", 1: f"{shared} {one}", 2: f"{shared} {edited(one, 39)}", 3: f"{start} {' '.join(two.split()[:4])}"}
-    texts |= {10 + i: f"{x} {words(60 + i, 15)}" for i, x in enumerate([one] * 3 + [two] * 3)}  # so that the shared n-grams are the rarest
+    shared, one, x, y, z = (words(40 + i, n) for i, n in enumerate((12, 40, 60, 60, 60)))
+    start, two = one.split()[:4], words(46, 100).split()
+    texts = [f"{shared} {' '.join(start + two)}", f"{shared} {one} this", f"{shared} {one} that"]
+    # what the three hold besides occurs elsewhere, too, so that the n-grams of all three are the rarest
+    texts += [f"{one} {x}", f"{one} {y}", *(" ".join([*half, w]) for half in (two[:50], two[50:]) for w in (x, y, z)), " ".join(two[46:54]), " ".join(start + two[:4])]
+    texts = dict(enumerate(texts))
     docs = spark.createDataFrame([*texts.items(), (None, texts[2])], "doc_id long, text string").repartition(3)
 
     def component():

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tabulon.llm import mixing, ngram_join, packing, suffix_dedup, toxicity
 from tabulon.llm.storage import staged
+from tabulon.operators.relational import join_dimension
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows as ``row`` with a number ``doc_id`` of their own, and their text and source. Documents
-    are told apart by these numbers, so that they may lack an id or share one."""
-    return staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "source", F.struct("*").alias("row")), "numbered")
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows as ``row`` with a hash of all their columns as ``doc_id``, and their text and source.
+    Documents are told apart by this hash, so that they may lack an id or share one."""
+    return docs.select(F.xxhash64(*docs.columns).alias("doc_id"), "text", "source", F.struct("*").alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,13 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the first as the table stores them.
+    """One document of each group of near duplicates, and one of equal rows.
 
-    Of a repeated row one stays. Texts without words are no duplicates of each other and all stay.
+    Texts without words are no duplicates of each other, unless the rows are equal.
     """
-    docs = numbered(docs)
-    others = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select("row.*")
+    docs = keyed(docs)
+    groups = staged(ngram_join.near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("first"), F.count("*").alias("copies"))
+                    .where("doc_id <> first or copies > 1"), "groups")
+    repeated = groups.where("doc_id = first").select("doc_id")
+    return docs.join(groups, "doc_id", "left_anti").select("row.*") \
+        .union(join_dimension(docs, repeated, "doc_id").dropDuplicates(["doc_id"]).select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +48,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A character that loses some of its bytes goes as a whole, and so do replacement characters of
     documents that are cut. Null and empty texts stay; ``n_chars`` follows the text.
     """
-    docs = numbered(docs)
+    docs = keyed(docs)
     left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
-    cut = suffix_dedup.without_repeats(docs).where("n_removed > 0").select("doc_id", left.alias("left"))
+    cut = suffix_dedup.without_repeats(docs).where("n_removed > 0").select("doc_id", left.alias("left")).dropDuplicates(["doc_id"])
     text = F.coalesce("left", "row.text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.schema["row"].dataType.names:
@@ -57,10 +61,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the weighted mix of sources takes it.
 
-    Documents without a source are a source of their own; those without words are not taken.
+    Documents without a source are a source of their own; those without words are not taken, and equal
+    rows as often as the one of them that is taken most.
     """
-    docs = numbered(docs)
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.expr("cast(taken div size as int)").alias("times"))
+    docs = keyed(docs)
+    taken = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("cast(taken div size as int)")).alias("times"))
     return docs.join(taken, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 

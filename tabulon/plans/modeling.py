@@ -8,6 +8,8 @@ materialised rows, and a lost executor does not replay the feature recipe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +155,32 @@ def tree_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "method STRING, n BIGINT, accuracy DOUBLE")
 
 
+def survival_threshold_report(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 5, n_trees: int = 300) -> DataFrame:
+    """What every cut-off from 0 to 100 percent would catch and miss, with each training passenger scored
+    by a forest of the other folds. The scores are written to ``scores``."""
+    data = materialize(kfold(engineered_sets(spark, root)[0], "PassengerId", k, 17))
+    forest = clf.random_forest(n_trees=n_trees, max_features="sqrt")
+    parts = []
+    for fold in range(k):
+        scored = forest.fit(data.where(F.col("fold") != fold)).transform(data.where(F.col("fold") == fold))
+        parts.append(scored.select("PassengerId", F.col("label").cast("bigint").alias("Survived"), clf.prob_one(scored).alias("prob_1")))
+    path = f"{out_dir or work_dir(spark, 'survival-thresholds')}/scores"
+    reduce(DataFrame.union, parts).write.mode("overwrite").parquet(path)
+    return threshold_report(spark.read.parquet(path))
+
+
+def threshold_report(scores: DataFrame) -> DataFrame:
+    """Hits and misses at 21 cut-offs of ``prob_1``, from one count of the cut-offs below each score."""
+    cuts = F.lit([p / 100 for p in range(0, 101, 5)])
+    counts = scores.groupBy("Survived", F.size(F.filter(cuts, lambda cut: F.col("prob_1") > cut)).alias("passed")).count()
+    # at most 44 rows from here on
+    every = counts.select("Survived", "count", F.posexplode(F.transform(cuts, lambda cut, i: i < F.col("passed"))).alias("at", "above"))
+    tp, fp, fn, tn = (F.sum(F.when((F.col("above") == above) & (F.col("Survived") == label), F.col("count")).otherwise(0))
+                      for above, label in ((True, 1), (True, 0), (False, 1), (False, 0)))
+    table = every.groupBy((5 * F.col("at")).cast("int").alias("percent")).agg(tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"))
+    return table.select("*", F.expr("try_divide(tp, tp + fp)").alias("precision"), F.expr("try_divide(tp, tp + fn)").alias("recall"))
+
+
 # ----------------------------------------------------------- single-model scoring
 
 def knn_predictions(spark: SparkSession, root: str) -> DataFrame:

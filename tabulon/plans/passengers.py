@@ -158,9 +158,12 @@ def _filled_moments(people: DataFrame) -> tuple[str | None, float | None, float
         agg.column_mode(normalized_upper("Embarked")).alias("port"),
         agg.column_mean(people, "Fare", F.col("Pclass") == 3).alias("c"),
         F.count("Fare").alias("k"), F.count(F.when(F.col("Fare").isNull(), 1)).alias("u"),
-        F.avg("Fare").alias("m"), F.var_pop("Fare").alias("v")).first()
+        F.avg("Fare").alias("m"), F.var_pop("Fare").alias("v"),
+        (F.min("Fare") == F.max("Fare")).alias("constant")).first()
     if row.m is None:
         return row.port, None, None, None
+    if row.constant:  # rounding may give the formula a tiny deviation
+        return row.port, row.c, row.m, 0.0
     u = row.u if row.c is not None else 0
     fill = row.c if u else row.m
     n = row.k + u

@@ -12,6 +12,8 @@ carriage return are dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Age band codes accepted in users.dat.
 AGE_CODES = [1, 18, 25, 35, 45, 50, 56]
-# A comma that is followed by an even number of double quotes lies outside any quoted field.
-CSV_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in which quoted parts may hold commas; an open quote takes the rest of
+# the line. All quantifiers are possessive, so that a line is read once, however many quotes it has.
+CSV_FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^"]*+\z)?+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -106,7 +109,7 @@ def parse_movies_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_csv_fields(text: Column) -> Column:
     """Split one CSV line into fields: commas inside double quotes do not separate, a quoted
     field loses its quotes and a doubled quote inside it stands for one quote."""
-    raw = F.split(text, CSV_FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1)
     return F.transform(raw, lambda x: F.when(
         x.rlike('^".*"$') & (F.length(x) >= 2),
         F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"'),
@@ -176,6 +179,36 @@ def parse_ratings_dat(spark: SparkSession, root: str, out_dir: str | None = None
     return _job(spark, root, out_dir, "ratings", "/ratings.dat", parse_ratings_lines)
 
 
+def ratings_delivery_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load delivered users, movies and ratings files; report the lines of each file by what became of them.
+
+    Valid lines go to the tables ``raters``, ``films`` and ``ratings``, invalid ones to ``quarantine``. Ratings
+    without a rater or film, neither known before nor delivered in any file, go to ``unmatched`` instead.
+    """
+    out = out_dir or work_dir(spark, "ratings-delivery")
+    raw = read_table(spark, root, "raw_lines")
+    bad = []
+    for name, suffix, parser in (("raters", "/users.dat", parse_users_lines), ("films", "/movies.dat", parse_movies_lines),
+                                 ("delivered", "/ratings.dat", parse_ratings_lines)):
+        good, quarantine = parser(lines_of(raw, suffix))
+        good.write.mode("overwrite").parquet(f"{out}/{name}")
+        bad.append(quarantine)
+    reduce(DataFrame.union, bad).write.mode("overwrite").parquet(f"{out}/quarantine")
+    raters, films, ratings, quarantine = (spark.read.parquet(f"{out}/{name}") for name in ("raters", "films", "delivered", "quarantine"))
+    for key, delivered in (("uid", raters), ("mid", films)):
+        known = read_table(spark, root, "raters" if key == "uid" else "films").select(key).union(delivered.select(key)).distinct()
+        ratings = join_dimension(ratings, known.withColumn(f"has_{key}", F.lit(True)), key, how="left")
+    matched = F.col("has_uid").isNotNull() & F.col("has_mid").isNotNull()
+    for name, rows in (("ratings", ratings.where(matched)), ("unmatched", ratings.where(~matched))):
+        rows.drop("has_uid", "has_mid").write.mode("overwrite").parquet(f"{out}/{name}")
+    valid, none = F.lit(1), F.lit(0)
+    fates = [(raters, valid, none), (films, valid, none), (spark.read.parquet(f"{out}/ratings"), valid, none),
+             (spark.read.parquet(f"{out}/unmatched"), valid, valid), (quarantine, none, none)]
+    lines = reduce(DataFrame.union, [t.select("file", ok.alias("valid"), lost.alias("unmatched")) for t, ok, lost in fates])
+    return lines.groupBy("file").agg(F.count("*").alias("n_lines"), F.sum("valid").alias("n_valid"),
+                                     F.sum(1 - F.col("valid")).alias("n_quarantined"), F.sum("unmatched").alias("n_unmatched"))
+
+
 def parse_users_dat(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered users.dat lines; writes the raters table and its quarantine."""
     return _job(spark, root, out_dir, "raters", "/users.dat", parse_users_lines)

@@ -117,6 +117,9 @@ def test_text_functions(spark):
     assert [r.s for r in tags.select(split_tags("g").alias("s")).collect()] == [["Drama", "Comedy"], []]
     hot = feat.multi_hot(spark.createDataFrame([(1, "Drama|Drama|Comedy"), (2, "Comedy")], "id INT, g STRING"), "g")
     assert [(r.id, r.Comedy, r.Drama) for r in hot.orderBy("id").collect()] == [(1, 1, 1), (2, 1, 0)]
+    mixed = feat.multi_hot(spark.createDataFrame([(1, "Sci-Fi|War"), (2, "sci-fi"), (3, "War"), (4, None)], "id INT, g STRING"), "g")
+    assert mixed.columns == ["id", "g", "Sci-Fi", "War"]
+    assert [tuple(r)[2:] for r in mixed.orderBy("id").collect()] == [(1, 1), (1, 0), (0, 1), (None, None)]
 
 
 def test_imputation_and_scaling(spark):

@@ -6,13 +6,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabulon.models import cells as cell_table
 from tabulon.models import kernel
 from tabulon.models.cells import Cells, cells_of
-from tabulon.models.classifiers import prob_one, random_forest
+from tabulon.models.classifiers import prob_one
 from tabulon.models.ensemble import SoftVoteModel
 from tabulon.models.nets import Perceptron
 from tabulon.models.trees import BoostingOfCells, ForestOfCells, boosting_scores, forest_scores, grow
@@ -159,7 +160,7 @@ def test_a_loaded_vote_predicts_the_same(spark, tmp_path):
              "boosting": {"n_rounds": [5], "min_leaf": [5], "max_depth": [2], "learning_rate": [0.1]}, "mlp": {"hidden": [5]}}
     train = data.select(F.col("id").alias("PassengerId"), "features", "label")
     vote = tuning.tuned_ensemble(spark, train, str(tmp_path), grids)
-    vote.models["trees of Spark"] = random_forest(3).fit(data)
+    vote.models["trees of Spark"] = RandomForestClassifier(numTrees=3, maxDepth=30, seed=17).fit(data)
     vote.save(spark, f"{tmp_path}/vote")
     again = SoftVoteModel.load(spark, f"{tmp_path}/vote")
     first, second = ([tuple(r) for r in m.transform(data).select("id", prob_one(data), "prediction").orderBy("id").collect()] for m in (vote, again))

@@ -30,3 +30,10 @@ def test_threshold_report_beats_the_commoner_label(spark, tmp_path):
     half, n = rows[50], spark.read.parquet(f"{tmp_path}/scores").count()
     assert half.tp + half.fp + half.fn + half.tn == n
     assert (half.tp + half.tn) / n >= max(half.tp + half.fn, half.fp + half.tn) / n + 0.05
+
+
+def test_films_compared_a_few_ratings_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TOGETHER", 900)
+    monkeypatch.setattr(similar, "LEAST_BLOCKS", 2)
+    root = data_root("sf0.01")
+    assert_same_rows(similar.similar_films(spark, root), duck_for(root), reference_sql("similar_films"))

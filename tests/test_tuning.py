@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabulon.models import cells as cell_table
-from tabulon.models import kernel
+from tabulon.models import kernel, validation
 from tabulon.models.cells import Cells, cells_of
 from tabulon.models.classifiers import prob_one
 from tabulon.models.ensemble import SoftVoteModel
@@ -167,3 +167,16 @@ def test_a_loaded_vote_predicts_the_same(spark, tmp_path):
     assert first == second and len({p for _, p, _ in first}) > 50
     assert sum(p == label for (_, _, p), (*_, label, _) in zip(first, rows)) > 200
     assert spark.read.parquet(f"{tmp_path}/grid_forest").where("best").count() == 1
+
+
+def test_folds_share_one_table_of_cells(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(validation, "cells_of", lambda *of: made.append(cells_of(*of)) or made[-1])
+    random = np.random.default_rng(4)
+    rows = [(i, [float(a), float(i % 3)], float(a + random.normal() > 0), i % 3) for i, a in enumerate(random.normal(size=300))]
+    estimators = {"forest": ForestOfCells(1, n_trees=3, bootstrap=True), "boosting": BoostingOfCells(4)}
+    models = validation.fold_models(estimators, table(spark, rows), [0, 1, 2], "fold", 2)
+    assert len(made) == 1 and set(models) == set(product(estimators, range(3)))
+    for (name, fold), model in models.items():
+        alone = estimators[name].fit_cells(made[0], fold)
+        assert np.array_equal(model.chance(made[0].values), alone.chance(made[0].values))

@@ -244,11 +244,15 @@ def ratings_per_rater(spark: SparkSession, root: str) -> DataFrame:
         F.sum("c").alias("n_events"), F.count(F.lit(1)).alias("n_films"))
 
 
-def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per film, clamped to [1, rows]."""
+def approx_distinct_raters(spark: SparkSession, root: str, log_size: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per film, clamped to [1, rows].
+
+    A film's sketch grows with its raters up to 2 ** ``log_size`` registers, so films of few raters take
+    little memory. The standard error is about 1.04 / sqrt(2 ** log_size).
+    """
     rows = read_table(spark, root, "film_ratings").where(F.col("rating").between(1, 5))
     agg = rows.groupBy("mid").agg(
-        F.approx_count_distinct("uid", rsd).alias("est"), F.count(F.lit(1)).alias("rows"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("est"), F.count(F.lit(1)).alias("rows"))
     return agg.select(
         "mid", F.least(F.greatest(F.col("est"), F.lit(1)), F.col("rows")).cast("bigint").alias("raters"))
 

@@ -102,3 +102,9 @@ def test_passenger_csv_matches_python_csv(spark):
         spark.read.parquet(os.path.join(root, "raw_lines.parquet")), ("/train.csv", "/test.csv")))
     got = {(r.file, r.line_no): (r.PassengerId, r.Name, r.Sex, r.Embarked) for r in good.collect()}
     assert got == want
+
+
+def test_films_of_few_raters_are_counted_exactly(spark, tmp_path):
+    spark.range(20 * 500).selectExpr("id % 20 mid", "id uid", "3L rating", "1L timestamp", "1L ingested_at") \
+        .write.parquet(f"{tmp_path}/film_ratings.parquet")
+    assert {r.raters for r in ratings.approx_distinct_raters(spark, str(tmp_path)).collect()} == {500}

@@ -11,10 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabulon.models import cells as cell_table
-from tabulon.models import kernel, validation
+from tabulon.models import ensemble, kernel, trees, validation
 from tabulon.models.cells import Cells, cells_of
 from tabulon.models.classifiers import prob_one
 from tabulon.models.ensemble import SoftVoteModel
+from tabulon.models.kernel import CalibratedSvm
 from tabulon.models.nets import Perceptron
 from tabulon.models.trees import BoostingOfCells, ForestOfCells, boosting_scores, forest_scores, grow
 from tabulon.plans import tuning
@@ -180,3 +181,29 @@ def test_folds_share_one_table_of_cells(spark, monkeypatch):
     for (name, fold), model in models.items():
         alone = estimators[name].fit_cells(made[0], fold)
         assert np.array_equal(model.chance(made[0].values), alone.chance(made[0].values))
+
+
+def test_large_forest_is_grown_by_several_tasks(monkeypatch):
+    random = np.random.default_rng(5)
+    codes = np.unique(random.integers(0, 6, (200, 3)), axis=0)
+    rows = random.integers(1, 9, (len(codes), 1))
+    cells = Cells(codes, codes.astype(float), rows, rows * (codes[:, :1] > 2), [np.arange(5) + 0.5] * 3)
+    monkeypatch.setattr(trees, "TASK", 4 * len(codes))
+    forest = ForestOfCells(2, n_trees=10, bootstrap=True)
+    parts = forest.parts(cells)
+    assert [part.n_trees for part, _ in parts] == [4, 4, 2]
+    models = [part.fit_cells(cells) for part, _ in parts]
+    whole = forest.joined(models, cells)
+    votes = sum(len(m.roots) * m.chance(cells.values) for m in models) / 10
+    assert len(whole.roots) == 10 and np.allclose(whole.chance(cells.values), votes)
+
+
+def test_members_of_a_vote_share_one_table_of_cells(spark, monkeypatch):
+    data = spark.range(300).selectExpr("array(double(id % 7), double(id % 11)) x", "double(id % 7 > 3) label") \
+        .select(array_to_vector("x").alias("features"), "label")
+    made = []
+    monkeypatch.setattr(ensemble, "cells_of", lambda *a: made.append(cells_of(*a)) or made[-1])
+    model = ensemble.SoftVote({"svm": CalibratedSvm(), "forest": ForestOfCells(1, n_trees=5)}).fit(data)
+    assert len(made) == 1 and list(model.models) == ["svm", "forest"]
+    wrong = model.transform(data).where("prediction <> label").count()
+    assert wrong < 30

@@ -207,3 +207,14 @@ def test_members_of_a_vote_share_one_table_of_cells(spark, monkeypatch):
     assert len(made) == 1 and list(model.models) == ["svm", "forest"]
     wrong = model.transform(data).where("prediction <> label").count()
     assert wrong < 30
+
+
+def test_trees_are_scored_without_reading_the_rows_again(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    rows = [(i, [float(random.integers(0, 4)), float(random.normal())], float(random.random() < 0.4), i % 3) for i in range(600)]
+    data = table(spark, rows)
+    tree = ForestOfCells(max_features="all", n_trees=1, bins=8)
+    models = validation.fold_models({"": tree}, data, [0, 1, 2], "fold", 2)
+    want = [(i, *validation.accuracy_of(models["", i].transform(data.where(F.col("fold") == i)))) for i in range(3)]
+    monkeypatch.setattr(trees.TreesModel, "transform", None)
+    assert [tuple(r) for r in validation.cross_val_scores(tree, data).where("fold >= 0").orderBy("fold").collect()] == want

@@ -131,6 +131,18 @@ def test_svm_weights_are_the_least_loss(C, monkeypatch):
     assert all(loss(w) <= loss(w + step * random.normal(size=13)) * (1 + 1e-5) for step in (1e-3, 1e-2, 0.1, 1) for _ in range(50))
 
 
+@pytest.mark.parametrize("C", [1.0, 100.0])
+def test_svm_ends_where_the_loss_is_level(C):
+    random = np.random.default_rng(3)
+    x, rows = random.normal(size=(3000, 4)), random.integers(1, 9, 3000)
+    ones = random.binomial(rows, 1 / (1 + np.exp(-x[:, 0] * x[:, 1])))
+    z = kernel.FourierMap.drawn(4, 0.3)(x)
+    w = kernel.linear_svm(z, rows, ones, C)
+    margin = z @ w
+    slope = np.append(w[:-1], 0) + C * z.T @ (ones * kernel._hinge(margin)[1] - (rows - ones) * kernel._hinge(-margin)[1])
+    assert np.abs(slope).max() < 1e-5 * C * rows.sum()
+
+
 def test_learning_rates_give_different_perceptrons():
     cells = made_up()
     models = [Perceptron(20, rate).fit_cells(cells, 0) for rate in (0.01, 0.001)]

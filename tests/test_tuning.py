@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tabulon.models import cells as cell_table
 from tabulon.models import ensemble, kernel, trees, validation
 from tabulon.models.cells import Cells, cells_of
-from tabulon.models.classifiers import prob_one
+from tabulon.models.classifiers import decision_tree, prob_one
 from tabulon.models.ensemble import SoftVoteModel
 from tabulon.models.kernel import CalibratedSvm
 from tabulon.models.nets import Perceptron
 from tabulon.models.trees import BoostingOfCells, ForestOfCells, boosting_scores, forest_scores, grow
-from tabulon.plans import tuning
+from tabulon.operators.folds import kfold, stratified_kfold
+from tabulon.plans import modeling, tuning
 
 
 def made_up(n: int = 400, folds: int = 4, seed: int = 5) -> Cells:
@@ -230,3 +231,16 @@ def test_trees_are_scored_without_reading_the_rows_again(spark, monkeypatch):
     want = [(i, *validation.accuracy_of(models["", i].transform(data.where(F.col("fold") == i)))) for i in range(3)]
     monkeypatch.setattr(trees.TreesModel, "transform", None)
     assert [tuple(r) for r in validation.cross_val_scores(tree, data).where("fold >= 0").orderBy("fold").collect()] == want
+
+
+def test_one_table_of_cells_scores_both_splits(spark):
+    random = np.random.default_rng(7)
+    x = random.integers(0, 9, (203, 2)).astype(float)
+    label = random.binomial(1, 0.1 + 0.1 * x[:, 0])
+    data = spark.createDataFrame([(i, own.tolist(), float(y)) for i, (own, y) in enumerate(zip(x, label))],
+                                 "PassengerId bigint, x array<double>, label double").withColumn("features", array_to_vector("x"))
+    tree = decision_tree()
+    _, chunks, shuffled = modeling._scores_of_both_splits(tree, data, 5)
+    for scores, split in (chunks, stratified_kfold(data, "label", "PassengerId", 5)), (shuffled, kfold(data, "PassengerId", 5, 17)):
+        apart = validation.cross_val_scores(tree, split.checkpoint()).where("fold >= 0").orderBy("fold")
+        assert scores == [(row.n, row.accuracy) for row in apart.collect()]

parse_passenger_csv: each line is split once

Symptom: The tasks that hold passenger lines ran up to 10 s while the median task took 0.3 s.
Evidence: The optimizer copied the split of a line into every check and column, 59 times in the plan, and the generated filter was too long for the JIT compiler.
Fix: Fields are split, and columns are found in the header, before lines and headers are joined; the number checks are shorter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 44 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1065 -> 354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 157 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 384 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.relational import join_dimension
 from tabulon.session import work_dir
-from tabulon.sources.tables import read_table
+from tabulon.sources.tables import PASSENGER_COLUMNS, read_table
 
 BOM = "\ufeff"
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -123,26 +123,28 @@ def parse_passenger_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     spaces around them; text fields are kept verbatim and an empty field is NULL.
     """
     cleaned = lines.withColumn("_text", clean_line(F.col("line")))
+    # Fields are split, and columns found in the header, below the join: above it, each check and each
+    # column would do so again for the same line.
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file", split_csv_fields(F.col("_text")).alias("_header"))
-    data = cleaned.where(F.col("line_no") != 1)
-    joined = join_dimension(data, headers, "file", how="left").withColumn(
-        "_f", split_csv_fields(F.col("_text")))
+    positions = [F.nullif(F.array_position("_header", name), F.lit(0)).cast("int").alias(f"_at_{name}")
+                 for name in ["Survived", *PASSENGER_COLUMNS]]
+    headers = headers.select("file", "_header", *positions)
+    data = cleaned.where(F.col("line_no") != 1).withColumn(
+        "_f", F.transform(split_csv_fields(F.col("_text")), lambda x: F.when(x != "", x)))
+    joined = join_dimension(data, headers, "file", how="left")
 
     def field(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), name)
-        value = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
-        return F.when(value != "", value)
+        return F.try_element_at(F.col("_f"), F.col(f"_at_{name}"))
 
     def as_int(name: str) -> tuple[Column, Column]:
         text = F.trim(field(name))
-        ok = text.isNull() | (text == "") | _is_int(text)
-        return (F.when(text != "", text)).try_cast("bigint"), ok
+        number = text.try_cast("bigint")
+        return number, F.coalesce((text == "") | (text.rlike(INTEGER) & number.isNotNull()), F.lit(True))
 
     def as_decimal(name: str) -> tuple[Column, Column]:
         text = F.trim(field(name))
-        ok = text.isNull() | (text == "") | F.coalesce(text.rlike(DECIMAL), F.lit(False))
-        return (F.when(text != "", text)).try_cast("double"), ok
+        return text.try_cast("double"), F.coalesce((text == "") | text.rlike(DECIMAL), F.lit(True))
 
     pid, pid_ok = as_int("PassengerId")
     survived, survived_ok = as_int("Survived")

@@ -89,6 +89,43 @@ def test_passenger_csv_fields(spark):
         ("d/test.csv", 2), ("d/train.csv", 4), ("d/train.csv", 5), ("d/train.csv", 6)]
 
 
+def test_passenger_lines_are_split_once(spark, capsys):
+    lines = spark.createDataFrame([("d/train.csv", 1, "PassengerId")], "file STRING, line_no BIGINT, line STRING")
+    for part in delivered.parse_passenger_lines(lines):
+        capsys.readouterr()
+        part.explain()
+        # Once for the data lines and once for the headers.
+        assert capsys.readouterr().out.count("regexp_extract_all") == 2
+
+
+def test_odd_passenger_lines(spark):
+    # Lines made up for the test: no text, a file without header, a repeated line, blank and overlong
+    # numbers, columns missing, moved or named twice.
+    header = "Name,PassengerId,Age,Pclass,Name"
+    lines = [
+        ("d/train.csv", 1, header),
+        ("d/train.csv", 2, None),
+        ("d/train.csv", 3, "A, 7 ,  ,,B"),
+        ("d/train.csv", 3, "A, 7 ,  ,,B"),
+        ("d/train.csv", 4, "A,99999999999999999999,1,1,B"),
+        ("d/train.csv", 5, "A,  ,1,1,B"),
+        ("d/train.csv", 6, "A,8,1,99999999999999999999,B"),
+        ("d/train.csv", 7, ',+9,.5e1,"3",'),
+        ("e/train.csv", 2, "A,1,1,1,B"),
+        ("f/test.csv", 1, None),
+        ("f/test.csv", 2, None),
+        (None, 2, "A,1,1,1,B"),
+    ]
+    good, bad = delivered.parse_passenger_lines(
+        spark.createDataFrame(lines, "file STRING, line_no BIGINT, line STRING"))
+    found = good.select("line_no", "PassengerId", "Survived", "Pclass", "Name", "Age", "Cabin")
+    assert sorted(map(tuple, found.collect())) == [
+        (3, 7, None, None, "A", None, None), (3, 7, None, None, "A", None, None), (7, 9, None, 3, None, 5.0, None)]
+    assert sorted((r.file or "", r.line_no) for r in bad.collect()) == [
+        ("", 2), ("d/train.csv", 2), ("d/train.csv", 4), ("d/train.csv", 5), ("d/train.csv", 6),
+        ("e/train.csv", 2), ("f/test.csv", 2)]
+
+
 def _split_into_files(spark, root: str, folder: str, pieces: int) -> list[str]:
     """Write film_ratings as several Parquet files in arrival order; return their paths."""
     table = pq.read_table(os.path.join(root, "film_ratings.parquet"))

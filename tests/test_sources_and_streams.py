@@ -178,3 +178,29 @@ def test_stream_survives_restart_and_replay(spark):
     rows, schema, batch_id = handler.last
     handler(spark.createDataFrame(rows, schema), batch_id)
     assert {name: rows_of_spark(result(spark)) for name, result in results.items()} == before
+
+
+def test_daily_counts_find_earlier_raters_without_reading_events_again(spark, monkeypatch):
+    handler = ratings_stream.RatingStreamHandler(tempfile.mkdtemp(prefix="stream-test-"), ("daily",))
+    handler._initialize(spark)
+    day, month = 86400, 31 * 86400
+    batches = [  # uid, time of the event, whether it is new; made up for the test
+        [(1, 0, True), (1, 5, True), (2, month, True), (None, 0, True)],
+        [(1, 9, True), (3, 9, True), (2, month + 1, True), (2, day, True), (4, 0, False), (None, 1, True)],
+        [(4, 0, False)],
+        [],
+    ]
+    schema = ("uid BIGINT, mid BIGINT, rating BIGINT, timestamp BIGINT, first_ingested_at TIMESTAMP, "
+              "_first_seen INT, _batch_time INT")
+    frames = [spark.createDataFrame([(uid, 1, 4, t, None, int(new), 1) for uid, t, new in b], schema)
+              for b in batches]
+    collect, read = type(frames[0]).collect, []
+    with monkeypatch.context() as patched:
+        patched.setattr(type(frames[0]), "collect", lambda self: read.extend(self.inputFiles()) or collect(self))
+        for i, frame in enumerate(frames):
+            handler(frame, i)
+    # The months to look into come from the totals per day, not from the events.
+    assert read and not [path for path in read if "/events/" in path]
+    found = {str(r.day): (r.n_ratings, r.n_raters, r.mean_rating) for r in handler.daily(spark).collect()}
+    # Events without a rater cannot be matched with earlier ones: each batch counts one more.
+    assert found == {"1970-01-01": (6, 4, 4.0), "1970-01-02": (1, 1, 4.0), "1970-02-01": (2, 1, 4.0)}
